@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.operators import clv, cohorts, etl, panels, quality, revenue
-from martlake.sources import tables
+from martlake import schemas
+from martlake.operators import clv, cohorts, etl, generate, panels, quality, revenue
+from martlake.plans import warehouse
+from martlake.session import work_folder
+from martlake.sources import csv_export, csv_lines, tables
 
 SLICE_YEAR = panels.SLICE_YEAR
 SLICE_REGION = panels.SLICE_REGION
@@ -298,3 +301,64 @@ def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
 def fact_dimension_label_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return quality.fact_dimension_label_mismatch(_fact(spark, folder), _customers(spark, folder))
 
+
+
+# ---- sources, sinks and warehouse jobs ----
+# Jobs that write use fresh folders under the session's checkpoint folder.
+
+
+def read_raw_transaction_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_lines.read_raw_transaction_csv(tables.read_csv_lines(spark, folder))
+
+
+def write_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    raw = {name: tables.read_table(spark, folder, name) for name in schemas.RAW_TABLES}
+    return csv_export.write_raw_csv(raw, work_folder(spark, "raw-csv"))
+
+
+def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    raw = {name: spark.read.parquet(tables.table_path(folder, name)) for name in schemas.RAW_TABLES}
+    return warehouse.create_warehouse(spark, raw, work_folder(spark, "warehouse"))
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.refresh_warehouse(spark, folder, work_folder(spark, "warehouse"), generate_if_missing=False)
+
+
+# Revenue by order year and category, joining the fact to two dimensions.
+WAREHOUSE_EXAMPLE_SQL = """
+SELECT d.year AS order_year, p.category, count(*) AS orders, sum(f.revenue) AS revenue
+FROM fact_transactions f
+JOIN dim_products p ON f.product_id = p.product_id
+JOIN dim_dates d ON f.order_date = d.date
+WHERE f.region <> :excluded_region
+GROUP BY d.year, p.category
+"""
+
+
+def query_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    location = work_folder(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, folder, location, generate_if_missing=False).collect()
+    return warehouse.query_warehouse(spark, location, WAREHOUSE_EXAMPLE_SQL, {"excluded_region": "no such region"})
+
+
+MERGE_CUTOFF = "2023-01-01 00:00:00"
+
+
+def upsert_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    location = work_folder(spark, "warehouse")
+    return warehouse.load_then_merge(spark, tables.read_transactions(spark, folder), location, MERGE_CUTOFF)
+
+
+def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    n = tables.read_customers(spark, folder).select("customer_id").distinct().count()
+    return generate.generate_customers(spark, n)
+
+
+def generate_products(spark: SparkSession, folder: str) -> DataFrame:
+    n = tables.read_products(spark, folder).select("product_id").distinct().count()
+    return generate.generate_products(spark, n)
+
+
+def generate_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return generate.generate_transactions(tables.read_customers(spark, folder), tables.read_products(spark, folder))
