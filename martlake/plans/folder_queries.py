@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake import schemas
-from martlake.operators import clv, cohorts, etl, generate, panels, quality, revenue
+from martlake.operators import approx, clv, cohorts, etl, generate, panels, quality, revenue
 from martlake.plans import warehouse
 from martlake.session import work_folder
 from martlake.sources import csv_export, csv_lines, tables
@@ -362,3 +362,18 @@ def generate_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return generate.generate_transactions(tables.read_customers(spark, folder), tables.read_products(spark, folder))
+
+
+# ---- approximate analyses ----
+
+
+def approx_unique_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_unique_customers_by_month(_fact(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_fact(spark, folder), _products(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_products(_fact(spark, folder))

@@ -86,8 +86,11 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A warehouse table with its declared column order (partitioned reads put the
     partition column last)."""
     schema = schemas.WAREHOUSE_TABLES.get(name)
-    df = spark.read.parquet(table_path(location, name))
-    return df.select(schemas.column_names(schema)) if schema is not None else df
+    if schema is None:
+        return spark.read.parquet(table_path(location, name))
+    # The declared schema also reads a table that is still empty (no data files).
+    df = spark.read.schema(schema).parquet(table_path(location, name))
+    return df.select(schemas.column_names(schema))
 
 
 def read_warehouse(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -196,7 +199,7 @@ def build_warehouse_tables(spark: SparkSession, raw: dict[str, DataFrame]) -> di
 def table_counts(spark: SparkSession, location: str, names) -> DataFrame:
     out = None
     for name in names:
-        one = spark.read.parquet(table_path(location, name)).agg(F.count(F.lit(1)).alias("row_count"))
+        one = read_table(spark, location, name).agg(F.count(F.lit(1)).alias("row_count"))
         one = one.select(F.lit(name).alias("table_name"), "row_count")
         out = one if out is None else out.unionByName(one)
     return out
@@ -254,7 +257,7 @@ def upsert_fact_transactions(spark: SparkSession, location: str, batch: DataFram
     fact_path = table_path(location, FACT)
     raw_cols = etl.RAW_TX_COLUMNS
     candidates = etl.latest_deliveries(batch.select(raw_cols))
-    stored_fact = spark.read.parquet(fact_path)
+    stored_fact = read_table(spark, location, FACT)
     stored_rejects = _read_or_empty(
         spark, location, REJECTS, "order_id string, ingested_at timestamp_ntz, reason string"
     )
@@ -293,7 +296,7 @@ def upsert_fact_transactions(spark: SparkSession, location: str, batch: DataFram
         kept = stored_fact.where(F.col(PARTITION_COLUMN).isin(years)).join(replaced, "order_id", "left_anti")
         merged = kept.select(etl.FACT_COLUMNS).unionByName(new_rows)
         merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(os.path.join(staging, "fact"))
-        staged = spark.read.parquet(os.path.join(staging, "fact"))
+        staged = spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(os.path.join(staging, "fact"))
         staged_years = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
         (
             staged.write.mode("overwrite")

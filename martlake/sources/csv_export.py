@@ -32,13 +32,17 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# A quoted empty field ("") reads as this marker and is turned back into ''; an
+# unquoted empty field is NULL. Spark would otherwise read both as NULL.
+EMPTY_MARK = "\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -72,6 +76,9 @@ def write_raw_csv(tables: dict[str, DataFrame], folder: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, name: str = "input") -> DataFrame:
     """Read a headered CSV folder as text, bind columns by header name and cast to ``schema``."""
     text = spark.read.options(**READ_OPTIONS).csv(path)
+    text = text.select(
+        [F.when(F.col(c) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in text.columns]
+    )
     return conform(text, schema, name)
 
 
