@@ -16,7 +16,8 @@ from martlake import schemas
 from martlake.operators import approx, clv, cohorts, etl, generate, panels, quality, revenue
 from martlake.plans import warehouse
 from martlake.session import work_folder
-from martlake.sources import csv_export, csv_lines, tables
+from martlake.sources import csv_export, csv_lines, streams, tables
+from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor
 
 SLICE_YEAR = panels.SLICE_YEAR
 SLICE_REGION = panels.SLICE_REGION
@@ -377,3 +378,51 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_products(_fact(spark, folder))
+
+
+# ---- streaming jobs, run over the table until it is fully read ----
+
+
+def _bounded_run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_transactions_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_folder(spark, "stream-fact")
+    source = streams.stream_table(spark, folder, "retail_transactions", schemas.RAW_TRANSACTIONS)
+    _bounded_run(fact_stream.start_fact_stream(source, run, f"{run}/_checkpoint", available_now=True))
+    return warehouse.read_table(spark, run, warehouse.FACT)
+
+
+def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_folder(spark, "stream-monthly")
+    source = streams.stream_table(spark, folder, "retail_transactions", schemas.RAW_TRANSACTIONS)
+    _bounded_run(fact_stream.start_monthly_revenue_stream(source, run, f"{run}/_checkpoint", available_now=True))
+    return fact_stream.read_monthly(spark, run)
+
+
+def streaming_ingest_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_folder(spark, "stream-hourly")
+    source = streams.stream_table(spark, folder, "retail_transactions", schemas.RAW_TRANSACTIONS)
+    _bounded_run(ingest_monitor.start_ingest_monitor(source, run, f"{run}/_checkpoint", available_now=True))
+    # The whole table has been read: every hour is final.
+    return ingest_monitor.read_hours(spark, run, include_open=True)
+
+
+def stream_csv_landing(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_folder(spark, "stream-csv")
+    source = streams.stream_table(spark, folder, "transaction_csv_lines", schemas.CSV_LINES)
+    _bounded_run(csv_landing.start_csv_landing(source, run, f"{run}/_checkpoint", available_now=True))
+    return csv_landing.read_landed(spark, run)
+
+
+def streaming_daily_revenue_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_folder(spark, "stream-daily")
+    source = streams.stream_table(spark, folder, "retail_transactions", schemas.RAW_TRANSACTIONS)
+    sink = f"{run}/daily"
+    _bounded_run(daily_revenue.start_daily_revenue(source, sink, f"{run}/_checkpoint", available_now=True))
+    return spark.read.schema("order_date date, deliveries bigint, revenue decimal(38,2)").parquet(sink).orderBy(
+        "order_date"
+    )

@@ -43,7 +43,7 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, name)
 
 
-def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -134,9 +134,9 @@ def raw_tables_present(spark: SparkSession, raw_folder: str) -> dict[str, str]:
     """Which raw tables exist in ``raw_folder`` and in which format ('parquet' or 'csv')."""
     found = {}
     for name in schemas.RAW_TABLES:
-        if _hadoop_path_exists(spark, tables.table_path(raw_folder, name)):
+        if path_exists(spark, tables.table_path(raw_folder, name)):
             found[name] = "parquet"
-        elif _hadoop_path_exists(spark, csv_export.csv_folder(raw_folder, name)):
+        elif path_exists(spark, csv_export.csv_folder(raw_folder, name)):
             found[name] = "csv"
     return found
 
@@ -232,7 +232,7 @@ def query_warehouse(spark: SparkSession, location: str, sql: str, args: dict | N
 
 def _read_or_empty(spark: SparkSession, location: str, name: str, schema_ddl: str) -> DataFrame:
     path = table_path(location, name)
-    if _hadoop_path_exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema_ddl)
 
@@ -243,7 +243,23 @@ def write_fact_state(fact: DataFrame, rejects: DataFrame, location: str) -> None
     write_table(rejects.select("order_id", "ingested_at", "reason"), location, REJECTS, register=False)
 
 
+def ensure_fact_state(spark: SparkSession, location: str) -> None:
+    """Create an empty stored fact (and rejects table) when none exists yet."""
+    if not path_exists(spark, table_path(location, FACT)):
+        write_fact_state(
+            spark.createDataFrame([], schemas.FACT_TRANSACTIONS),
+            spark.createDataFrame([], "order_id string, ingested_at timestamp_ntz, reason string"),
+            location,
+        )
+
+
 def upsert_fact_transactions(spark: SparkSession, location: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the stored fact (see ``merge_deliveries``) and return the fact."""
+    merge_deliveries(spark, location, batch)
+    return read_table(spark, location, FACT)
+
+
+def merge_deliveries(spark: SparkSession, location: str, batch: DataFrame, before_write=None) -> list[int]:
     """Merge deliveries into the stored fact by ``order_id``: a delivery later than the
     stored one replaces it, an older or equal one is ignored, and an incomplete
     latest delivery removes the order (remembered in ``fact_rejects`` so that an
@@ -252,7 +268,9 @@ def upsert_fact_transactions(spark: SparkSession, location: str, batch: DataFram
     Only the ``order_year`` partitions that gain or lose rows are rewritten;
     new partition contents are staged under the session's checkpoint folder
     first, since a table cannot be overwritten while it is being read.
-    Merging the same batch twice changes nothing. Returns the merged fact.
+    Merging the same batch twice changes nothing. Returns the order years
+    whose partitions changed; ``before_write(years)``, when given, is called
+    with them before anything is written.
     """
     fact_path = table_path(location, FACT)
     raw_cols = etl.RAW_TX_COLUMNS
@@ -275,7 +293,7 @@ def upsert_fact_transactions(spark: SparkSession, location: str, batch: DataFram
     if winners.isEmpty():
         # Nothing newer than what is stored: a re-merged batch is a no-op.
         _remove_own_folder(spark, staging)
-        return read_table(spark, location, FACT)
+        return []
 
     new_rows = etl.loadable(winners.select(raw_cols))
     new_rows = new_rows.withColumns(etl.order_calendar_columns()).withColumn("profit_margin", etl.profit_margin())
@@ -290,6 +308,8 @@ def upsert_fact_transactions(spark: SparkSession, location: str, batch: DataFram
         .distinct()
     )
     years = sorted(r[0] for r in affected.collect())
+    if before_write is not None:
+        before_write(years)
     replaced = winners.select("order_id")
 
     if years:
@@ -315,7 +335,7 @@ def upsert_fact_transactions(spark: SparkSession, location: str, batch: DataFram
     rej_merged.write.mode("overwrite").parquet(os.path.join(staging, "rejects"))
     spark.read.parquet(os.path.join(staging, "rejects")).write.mode("overwrite").parquet(table_path(location, REJECTS))
     _remove_own_folder(spark, staging)
-    return read_table(spark, location, FACT)
+    return years
 
 
 def _cutoff_split(transactions: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
