@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlake import schemas
 from martlake.operators import approx, clv, cohorts, etl, generate, panels, quality, revenue
-from martlake.plans import warehouse
+from martlake.plans import jobs, warehouse
 from martlake.session import work_folder
 from martlake.sources import csv_export, csv_lines, streams, tables
 from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor
@@ -426,3 +426,18 @@ def streaming_daily_revenue_watermarked(spark: SparkSession, folder: str) -> Dat
     return spark.read.schema("order_date date, deliveries bigint, revenue decimal(38,2)").parquet(sink).orderBy(
         "order_date"
     )
+
+
+# ---- entry points ----
+
+
+def run_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
+    location = work_folder(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, folder, location, generate_if_missing=False).collect()
+    return jobs.run_all_analyses(spark, location, work_folder(spark, "analyses"))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    location = work_folder(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, folder, location, generate_if_missing=False).collect()
+    return jobs.dashboard_refresh(spark, location, work_folder(spark, "dashboard"), SLICE_YEAR, SLICE_REGION)

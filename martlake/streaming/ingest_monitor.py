@@ -131,3 +131,18 @@ def read_hours(spark: SparkSession, location: str, lateness: str = "1 hour", inc
         watermark = seen - F.expr(f"INTERVAL {lateness}")
         hours = hours.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark)
     return hours.orderBy("window_start")
+
+
+# Reference SQL (DuckDB) for the monitor over a whole table, in the direct form.
+STREAMING_INGEST_HOURLY_SQL = """
+WITH deliveries AS (SELECT DISTINCT * FROM retail_transactions),
+copies AS (SELECT date_trunc('hour', ingested_at) AS window_start, count(*) AS rows
+           FROM retail_transactions GROUP BY 1)
+SELECT d.window_start, c.rows, d.deliveries, d.orders, d.late_rows, d.revenue
+FROM (
+  SELECT date_trunc('hour', ingested_at) AS window_start, count(*) AS deliveries,
+         count(DISTINCT order_id) AS orders,
+         count(*) FILTER (WHERE CAST(ingested_at AS DATE) - order_date > 7) AS late_rows,
+         CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+  FROM deliveries GROUP BY 1
+) d JOIN copies c USING (window_start)"""
