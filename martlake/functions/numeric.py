@@ -62,13 +62,15 @@ def rounded_ratio(
     mode: str = HALF_UP,
     num_scale: int = 2,
     den_scale: int = 0,
+    factor: int = 1,
 ) -> Column:
-    """``num / den`` rounded once to ``scale`` places.
+    """``factor * num / den`` rounded once to ``scale`` places (``factor`` is a
+    whole number, such as 100 for a percentage).
 
     ``num`` may carry at most ``num_scale`` decimals and ``den`` at most
     ``den_scale`` (money has 2, counts 0). NULL when ``den`` is 0 or NULL.
     """
-    n = unscaled(num, num_scale) * F.lit(10 ** (den_scale + scale)).cast(_WHOLE)
+    n = unscaled(num, num_scale) * F.lit(int(factor) * 10 ** (den_scale + scale)).cast(_WHOLE)
     d = unscaled(den, den_scale) * F.lit(10**num_scale).cast(_WHOLE)
     return round_quotient(n, d, scale, mode)
 

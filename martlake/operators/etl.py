@@ -39,11 +39,27 @@ def add_order_calendar(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(order_calendar_columns())
 
 
+# Below this revenue the one-division margin is exact (see ``profit_margin``).
+_DIVISION_EXACT_BELOW = 10**14
+
+
 def profit_margin(profit="profit", revenue="revenue"):
-    """100 * profit / revenue, half-even to 2 places; NULL when revenue is 0 or NULL."""
-    p = F.col(profit) if isinstance(profit, str) else profit
-    r = F.col(revenue) if isinstance(revenue, str) else revenue
-    return rounded_ratio(p * 100, r, scale=2, mode=HALF_EVEN, num_scale=2, den_scale=2).cast(schemas.MONEY)
+    """100 * profit / revenue, half-even to 2 places; NULL when revenue is 0 or NULL.
+
+    This runs once per order line, so it avoids the general exact-ratio
+    expression where it can: for decimal(18,2) operands Spark divides to 20
+    decimal places (one division), and rounding that quotient at 4 places is
+    the margin at 2 places. The quotient is off by at most 0.5e-20, while a
+    non-tie lies at least 1 / (20000 * revenue in cents) from a tie, so the
+    result is exact for revenue below 10**14; larger revenue takes the
+    general exact path.
+    """
+    p = (F.col(profit) if isinstance(profit, str) else profit).cast(schemas.MONEY)
+    r = (F.col(revenue) if isinstance(revenue, str) else revenue).cast(schemas.MONEY)
+    quotient = F.try_divide(p, r)
+    fast = (F.bround(quotient, 4).cast("decimal(24,4)") * F.lit(100)).cast(schemas.MONEY)
+    exact = rounded_ratio(p, r, scale=2, mode=HALF_EVEN, num_scale=2, den_scale=2, factor=100).cast(schemas.MONEY)
+    return F.when(F.abs(r) < F.lit(_DIVISION_EXACT_BELOW), fast).otherwise(exact)
 
 
 def add_profit_margin(transactions: DataFrame) -> DataFrame:

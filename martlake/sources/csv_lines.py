@@ -40,6 +40,7 @@ ORDER_LINE_COLUMNS = schemas.column_names(schemas.ORDER_LINE)
 ORDER_LINE_TYPES = {f.name: f.dataType for f in schemas.ORDER_LINE.fields}
 AMOUNT_COLUMNS = ("unit_price", "discount", "revenue", "cost", "profit")
 PARSED_COLUMNS = ["file_name", "line_no", *ORDER_LINE_COLUMNS]
+HEADER = "header"  # marks header lines, which are skipped rather than rejected
 
 
 @dataclass
@@ -106,10 +107,13 @@ def parse_transaction_lines(lines: DataFrame) -> ParsedLines:
     headers = cleaned.groupBy("file_name").agg(
         F.min_by("text", "line_no").alias("header_text"), F.min("line_no").alias("header_line_no")
     )
-    body = cleaned.join(headers, "file_name").where(
-        (F.col("line_no") != F.col("header_line_no")) & (F.col("text") != F.col("header_text"))
-    )
-    body = body.withColumns({"_fields": fields_of(F.col("text")), "_header": fields_of(F.col("header_text"))})
+    # Each side is split once, before the join. Every line's file has a header, so
+    # a left join keeps the same rows; unlike an inner join it keeps the validity
+    # filter below above the join instead of inside its per-row condition.
+    headers = headers.withColumn("_header", fields_of(F.col("header_text")))
+    lines_split = cleaned.withColumns({"_fields": fields_of(F.col("text")), "_quotes": _quote_count(F.col("text"))})
+    body = lines_split.join(headers, "file_name", "left")
+    is_header = (F.col("line_no") == F.col("header_line_no")) | (F.col("text") == F.col("header_text"))
     bound = {}
     for c in ORDER_LINE_COLUMNS:
         pos = F.array_position(F.col("_header"), F.lit(c)).cast("int")
@@ -117,7 +121,8 @@ def parse_transaction_lines(lines: DataFrame) -> ParsedLines:
     body = body.withColumns({f"_t_{c}": v for c, v in bound.items()})
 
     checks = [
-        (_quote_count(F.col("text")) % 2 == 1, "open quote"),
+        (is_header, HEADER),
+        (F.col("_quotes") % 2 == 1, "open quote"),
         (F.size("_fields") != F.size("_header"), "field count"),
     ] + [(_check(c, F.col(f"_t_{c}")), f"invalid {c}") for c in ("order_date", "quantity", *AMOUNT_COLUMNS)]
     reason = F.when(checks[0][0], F.lit(checks[0][1]))
@@ -128,10 +133,12 @@ def parse_transaction_lines(lines: DataFrame) -> ParsedLines:
     accepted = body.where(F.col("reason").isNull()).select(
         "file_name", "line_no", *[_typed(c, F.col(f"_t_{c}")).alias(c) for c in ORDER_LINE_COLUMNS]
     )
-    rejected = body.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    rejected = body.where(F.coalesce(F.col("reason"), F.lit(HEADER)) != HEADER).select(
+        "file_name", "line_no", "line", "reason"
+    )
     counts = body.groupBy("file_name").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.count_if(F.coalesce(F.col("reason"), F.lit(HEADER)) != HEADER).alias("rejected"),
     )
     return ParsedLines(accepted, rejected, counts)
 

@@ -44,6 +44,20 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "input") -> DataFr
     return df.select(cols)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer splits than its cores.
+
+    A table held in a few large row groups scans in a few tasks, and all
+    per-row work before the first shuffle would run in them. Large inputs
+    scan in many splits and pass through unchanged; only a small input pays
+    one round-robin exchange, which is cheap at that size.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     schema = schema or {**schemas.RAW_TABLES, "transaction_csv_lines": schemas.CSV_LINES}[name]
     return conform(spark.read.parquet(table_path(folder, name)), schema, name)
@@ -62,7 +76,8 @@ def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "transaction_csv_lines")
+    """Landed CSV lines; parsing them is heavy per-row work, so a small input is spread first."""
+    return spread_small_input(read_table(spark, folder, "transaction_csv_lines"))
 
 
 def read_raw(spark: SparkSession, folder: str, log_counts: bool = False) -> dict[str, DataFrame]:
