@@ -74,17 +74,17 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
 def latest_deliveries(transactions: DataFrame) -> DataFrame:
     """The latest delivery (greatest ``ingested_at``) of each order id.
 
-    Rows equal in ``order_id`` and ``ingested_at`` are exact copies, so the
-    first row of each order by descending ``ingested_at`` is the current one.
-    Spark pushes a partial per-order limit below the shuffle, so resends are
-    dropped map-side before they are exchanged.
+    One shuffle on ``order_id``: each order's rows meet in one task, where the
+    latest arrival time is found and only rows carrying it are kept. Rows equal
+    in ``order_id`` and ``ingested_at`` are exact copies, so one of them is
+    kept by a de-duplication that reuses the same partitioning and sort order
+    (no second shuffle). No map-side sort is spent on the few resends.
     """
-    w = Window.partitionBy("order_id").orderBy(F.col("ingested_at").desc())
-    return (
-        transactions.withColumn("_delivery_rank", F.row_number().over(w))
-        .where(F.col("_delivery_rank") == 1)
-        .drop("_delivery_rank")
+    w = Window.partitionBy("order_id")
+    newest = transactions.withColumn("_latest", F.max("ingested_at").over(w)).where(
+        F.col("ingested_at") == F.col("_latest")
     )
+    return newest.drop("_latest").dropDuplicates(["order_id"])
 
 
 def loadable(transactions: DataFrame) -> DataFrame:
