@@ -10,13 +10,14 @@ shuffles once on ``order_id`` - a near-unique key, so no partition runs hot.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.functions.calendar import calendar_parts, calendar_parts_sql, month_label
-from martlake.functions.numeric import HALF_EVEN, rounded_ratio, rounded_ratio_sql
+from martlake.functions.numeric import HALF_EVEN, rounded_ratio_sql, unscaled
 
 RAW_TX_COLUMNS = schemas.column_names(schemas.RAW_TRANSACTIONS)
 FACT_COLUMNS = schemas.column_names(schemas.FACT_TRANSACTIONS)
@@ -58,8 +59,24 @@ def profit_margin(profit="profit", revenue="revenue"):
     r = (F.col(revenue) if isinstance(revenue, str) else revenue).cast(schemas.MONEY)
     quotient = F.try_divide(p, r)
     fast = (F.bround(quotient, 4).cast("decimal(24,4)") * F.lit(100)).cast(schemas.MONEY)
-    exact = rounded_ratio(p, r, scale=2, mode=HALF_EVEN, num_scale=2, den_scale=2, factor=100).cast(schemas.MONEY)
-    return F.when(F.abs(r) < F.lit(_DIVISION_EXACT_BELOW), fast).otherwise(exact)
+    return F.when(F.abs(r) < F.lit(_DIVISION_EXACT_BELOW), fast).otherwise(_margin_of_huge_revenue(p, r))
+
+
+def _margin_of_huge_revenue(p, r):
+    """The margin for |revenue| >= 10**14, exactly and in a compact expression.
+
+    In cents, margin * 100 = 10**4 * P / R rounded half-even. Half-up of a/b is
+    (2a + b) div 2b, a tie when 2b divides (2a + b); with |R| >= 10**16 the
+    quotient is below 10**7, so the integral division fits a long.
+    """
+    n = unscaled(p, 2) * F.lit(10**4).cast("decimal(38,0)")
+    d = unscaled(r, 2)
+    top = F.abs(n) * 2 + F.abs(d)
+    two_b = F.abs(d) * 2
+    up = F.call_function("div", top, two_b)
+    mag = up - (((top % two_b) == 0) & ((up % 2) == 1)).cast("long")
+    signed = F.when((n < 0) != (d < 0), -mag).otherwise(mag)
+    return (signed.cast("decimal(18,0)") * F.lit(decimal.Decimal("0.01"))).cast(schemas.MONEY)
 
 
 def add_profit_margin(transactions: DataFrame) -> DataFrame:
@@ -74,17 +91,20 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
 def latest_deliveries(transactions: DataFrame) -> DataFrame:
     """The latest delivery (greatest ``ingested_at``) of each order id.
 
-    One shuffle on ``order_id``: each order's rows meet in one task, where the
-    latest arrival time is found and only rows carrying it are kept. Rows equal
-    in ``order_id`` and ``ingested_at`` are exact copies, so one of them is
-    kept by a de-duplication that reuses the same partitioning and sort order
-    (no second shuffle). No map-side sort is spent on the few resends.
+    One shuffle on ``order_id``: each order's rows meet in one task, sorted by
+    arrival, newest first, and the first row is kept. Rows equal in
+    ``order_id`` and ``ingested_at`` are exact copies, so whichever copy comes
+    first is the current delivery. The row counter is a running count rather
+    than ``row_number``, which keeps Spark from adding a map-side sort of the
+    whole input to drop the few resends early.
     """
-    w = Window.partitionBy("order_id")
-    newest = transactions.withColumn("_latest", F.max("ingested_at").over(w)).where(
-        F.col("ingested_at") == F.col("_latest")
+    newest_first = (
+        Window.partitionBy("order_id")
+        .orderBy(F.col("ingested_at").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return newest.drop("_latest").dropDuplicates(["order_id"])
+    ranked = transactions.withColumn("_arrival_rank", F.count(F.lit(1)).over(newest_first))
+    return ranked.where(F.col("_arrival_rank") == 1).drop("_arrival_rank")
 
 
 def loadable(transactions: DataFrame) -> DataFrame:
