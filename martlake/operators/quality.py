@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions.labels import normal_form
+from martlake.functions.numeric import HALF_UP, rounded_ratio, rounded_ratio_sql
 from martlake.operators.etl import (
     DIM_CUSTOMERS_SQL,
     FACT_TRANSACTIONS_SQL,
@@ -307,3 +308,82 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     for t, cols in NULL_PROFILE_COLUMNS.items()
     for c in cols
 )
+
+
+def correction_impact(transactions: DataFrame) -> DataFrame:
+    """Per order month: orders delivered in more than one version, and how much the
+    corrections moved their revenue (latest version minus first version).
+
+    One aggregate per order id picks its first and latest delivery (partial
+    aggregation, no window), then a second aggregate sums per month of the
+    latest version's order date (NULL when that date is missing).
+    """
+    # Versions ordered by arrival; copies share their arrival time and values.
+    version = F.struct("ingested_at", "revenue", "order_date")
+    per_order = transactions.groupBy("order_id").agg(
+        F.count_distinct("ingested_at").alias("_versions"),
+        F.min(version).alias("_first"),
+        F.max(version).alias("_latest"),
+    )
+    corrected = per_order.where(F.col("_versions") > 1)
+    g = corrected.groupBy(F.date_format("_latest.order_date", "yyyy-MM").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("corrected_orders"),
+        F.sum("_first.revenue").cast("decimal(38,2)").alias("first_revenue"),
+        F.sum("_latest.revenue").cast("decimal(38,2)").alias("latest_revenue"),
+    )
+    return g.withColumn(
+        "revenue_change", (F.col("latest_revenue") - F.col("first_revenue")).cast("decimal(38,2)")
+    ).orderBy("year_month")
+
+
+def late_arrival_rate(transactions: DataFrame, max_days: int = 7) -> DataFrame:
+    """Per month of arrival: distinct deliveries, how many arrived more than
+    ``max_days`` after their order date, and their share of deliveries and revenue."""
+    d = transactions.select("order_id", "ingested_at", "order_date", "revenue").distinct()
+    late = F.coalesce(F.datediff(F.to_date("ingested_at"), F.col("order_date")) > F.lit(max_days), F.lit(False))
+    g = d.groupBy(F.date_format("ingested_at", "yyyy-MM").alias("arrival_month")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(late).alias("late_deliveries"),
+        F.sum("revenue").alias("revenue"),
+        F.sum(F.when(late, F.col("revenue")).otherwise(F.lit(0))).alias("late_revenue"),
+    )
+    return g.select(
+        "arrival_month",
+        "deliveries",
+        "late_deliveries",
+        rounded_ratio(F.col("late_deliveries"), "deliveries", 2, HALF_UP, num_scale=0, factor=100).alias(
+            "late_share_pct"
+        ),
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.col("late_revenue").cast("decimal(38,2)").alias("late_revenue"),
+        rounded_ratio("late_revenue", "revenue", 2, HALF_UP, num_scale=2, den_scale=2, factor=100).alias(
+            "late_revenue_pct"
+        ),
+    ).orderBy("arrival_month")
+
+
+CORRECTION_IMPACT_SQL = """
+WITH per_order AS (
+  SELECT order_id, count(DISTINCT ingested_at) AS versions,
+         min({'t': ingested_at, 'r': revenue}).r AS first_revenue,
+         max({'t': ingested_at, 'r': revenue}).r AS latest_revenue,
+         max({'t': ingested_at, 'd': order_date}).d AS order_date
+  FROM retail_transactions GROUP BY order_id
+)
+SELECT strftime(order_date, '%Y-%m') AS year_month, count(*) AS corrected_orders,
+       CAST(sum(first_revenue) AS DECIMAL(38,2)) AS first_revenue,
+       CAST(sum(latest_revenue) AS DECIMAL(38,2)) AS latest_revenue,
+       CAST(sum(latest_revenue) - sum(first_revenue) AS DECIMAL(38,2)) AS revenue_change
+FROM per_order WHERE versions > 1 GROUP BY 1"""
+
+LATE_ARRIVAL_RATE_SQL = f"""
+WITH d AS (SELECT DISTINCT order_id, ingested_at, order_date, revenue FROM retail_transactions),
+f AS (SELECT *, coalesce(CAST(ingested_at AS DATE) - order_date > 7, false) AS late FROM d)
+SELECT strftime(ingested_at, '%Y-%m') AS arrival_month, count(*) AS deliveries,
+       count(*) FILTER (WHERE late) AS late_deliveries,
+       {rounded_ratio_sql('count(*) FILTER (WHERE late) * 100', 'count(*)', num_scale=0)} AS late_share_pct,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(CASE WHEN late THEN revenue ELSE 0 END) AS DECIMAL(38,2)) AS late_revenue,
+       {rounded_ratio_sql('sum(CASE WHEN late THEN revenue ELSE 0 END) * 100', 'sum(revenue)', den_scale=2)}
+         AS late_revenue_pct
+FROM f GROUP BY 1"""

@@ -454,3 +454,46 @@ SELECT region, segment, CAST(sum(revenue) AS DECIMAL(38,2)) AS total_revenue,
        CAST(sum(profit) AS DECIMAL(38,2)) AS total_profit, count(DISTINCT customer_id) AS customers,
        {R('sum(revenue)', 'count(DISTINCT customer_id)')} AS revenue_per_customer
 FROM fact GROUP BY ROLLUP (region, segment)"""
+
+
+def customer_concentration(fact: DataFrame) -> DataFrame:
+    """Per month: lines and revenue, and the share taken by that month's largest
+    customer (highest revenue, ties by customer id).
+
+    The largest customer is found with partially aggregated minima of
+    (-revenue, customer_id) per month, so no month's customers are gathered
+    into one task.
+    """
+    per_customer = fact.groupBy("year_month", "customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")
+    )
+    g = per_customer.groupBy("year_month").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").alias("revenue"),
+        F.min(F.struct((-F.col("revenue")).alias("neg_revenue"), "customer_id", "lines")).alias("_top"),
+    )
+    top_revenue = -F.col("_top.neg_revenue")
+    return g.select(
+        "year_month",
+        "lines",
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.col("_top.customer_id").alias("top_customer_id"),
+        F.col("_top.lines").alias("top_customer_lines"),
+        top_revenue.cast("decimal(38,2)").alias("top_customer_revenue"),
+        rounded_ratio(top_revenue, "revenue", 2, HALF_UP, num_scale=2, den_scale=2, factor=100).alias(
+            "top_customer_share_pct"
+        ),
+    ).orderBy("year_month")
+
+
+CUSTOMER_CONCENTRATION_SQL = f"""{_WITH_FACT},
+per AS (SELECT year_month, customer_id, count(*) AS lines, sum(revenue) AS revenue FROM fact GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY revenue DESC, customer_id) AS rk,
+                  sum(lines) OVER (PARTITION BY year_month) AS month_lines,
+                  sum(revenue) OVER (PARTITION BY year_month) AS month_revenue
+           FROM per)
+SELECT year_month, month_lines AS lines, CAST(month_revenue AS DECIMAL(38,2)) AS revenue,
+       customer_id AS top_customer_id, lines AS top_customer_lines,
+       CAST(revenue AS DECIMAL(38,2)) AS top_customer_revenue,
+       {R('revenue * 100', 'month_revenue', den_scale=2)} AS top_customer_share_pct
+FROM ranked WHERE rk = 1"""

@@ -441,3 +441,18 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     location = work_folder(spark, "warehouse")
     warehouse.refresh_warehouse(spark, folder, location, generate_if_missing=False).collect()
     return jobs.dashboard_refresh(spark, location, work_folder(spark, "dashboard"), SLICE_YEAR, SLICE_REGION)
+
+
+# ---- feed and concentration reports ----
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.correction_impact(tables.read_transactions(spark, folder))
+
+
+def late_arrival_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrival_rate(tables.read_transactions(spark, folder))
+
+
+def customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.customer_concentration(_fact(spark, folder))

@@ -62,4 +62,7 @@ PAIRS = {
     "acquisition_after_first_order": (q.acquisition_after_first_order, quality.ACQUISITION_AFTER_FIRST_ORDER_SQL),
     "customers_without_orders": (q.customers_without_orders, quality.CUSTOMERS_WITHOUT_ORDERS_SQL),
     "fact_dimension_label_mismatch": (q.fact_dimension_label_mismatch, quality.FACT_DIMENSION_LABEL_MISMATCH_SQL),
+    "correction_impact": (q.correction_impact, quality.CORRECTION_IMPACT_SQL),
+    "late_arrival_rate": (q.late_arrival_rate, quality.LATE_ARRIVAL_RATE_SQL),
+    "customer_concentration": (q.customer_concentration, revenue.CUSTOMER_CONCENTRATION_SQL),
 }
