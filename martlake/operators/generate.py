@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators.etl import price_transactions
+from martlake.session import checkpoint_root
 
 # Regions, and segments with their probabilities, of the generated customers.
 REGIONS = ("North", "South", "East", "West", "Central")
@@ -118,6 +119,7 @@ def dense_index(df: DataFrame, key: str, index: str = "idx") -> DataFrame:
     row count of the partitions before it (one small row per partition).
     The numbered keys are checkpointed first so both uses see the same rows.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.select(key).where(F.col(key).isNotNull()).distinct().repartitionByRange(key).sortWithinPartitions(key)
     local = ordered.select(
         key,
