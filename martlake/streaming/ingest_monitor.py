@@ -7,9 +7,9 @@ before the arrival date) and the revenue of distinct deliveries.
 Distinct counts cannot be merged from per-batch counts, so each micro-batch
 first reduces its rows to one row per delivery - ``(hour, order_id,
 ingested_at)``, since rows equal in order id and arrival time are copies -
-tagged with the batch id, and merges them into a *partials* table partitioned
-by arrival date. The hours of the dates the batch touched are then recomputed
-from those partitions alone. Everything a batch writes is keyed by its batch
+and stores them in a *partials* table under its own ``(ingest_date,
+batch_id)`` partitions. The hours the batch touched are then recomputed from
+the partials of those hours. Everything a batch writes is keyed by its batch
 id and replaced on replay, so a batch applied twice after a failure counts
 once, and the stream checkpoint resumes after a stop.
 
@@ -67,39 +67,61 @@ def ingest_hourly(transactions: DataFrame, late_days: int = 7) -> DataFrame:
     return hourly_from_keys(delivery_keys(transactions, late_days)).orderBy("window_start")
 
 
-def _overwrite_dates(df: DataFrame, path: str, dates: list) -> None:
-    """Replace the given ingest_date partitions of ``path`` with ``df``'s rows (empty ones too)."""
-    present = {r[0] for r in df.select("ingest_date").distinct().collect()}
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(path)
-    for d in dates:
-        if d not in present:
-            df.limit(0).drop("ingest_date").write.mode("overwrite").parquet(os.path.join(path, f"ingest_date={d}"))
-
-
 def apply_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id: int, late_days: int = 7) -> None:
+    """Add one micro-batch: store its per-delivery rows, then recompute the hours it touched.
+
+    A batch writes only its own ``(ingest_date, batch_id)`` partitions of the
+    partials table, so a replay replaces exactly what it wrote before and the
+    cost of a batch does not grow with the data already stored. The touched
+    hours are recomputed from the partials of those hours alone (rows are
+    sorted by hour within a date, so the Parquet reader skips other hours),
+    and each touched date's few hour rows are rewritten in the hours table.
+    """
     partials_path = os.path.join(location, "partials")
     hours_path = os.path.join(location, "hours")
     staging = os.path.join(location, "_staging")
     keys = delivery_keys(batch, late_days).withColumns(
         {"batch_id": F.lit(int(batch_id)).cast("bigint"), "ingest_date": F.to_date("hour")}
     )
-    keys.write.mode("overwrite").parquet(os.path.join(staging, "keys"))
-    keys = spark.read.schema(PARTIALS_DDL).parquet(os.path.join(staging, "keys"))
+    (
+        keys.repartition("ingest_date")
+        .sortWithinPartitions("hour")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ingest_date", "batch_id")
+        .parquet(partials_path)
+    )
+    partials = spark.read.schema(PARTIALS_DDL).parquet(partials_path)
+    mine = partials.where(F.col("batch_id") == F.lit(int(batch_id)))
     # Arrival dates of one micro-batch: a handful of values.
-    dates = sorted(r[0] for r in keys.select("ingest_date").distinct().collect())
+    dates = sorted(r[0] for r in mine.select("ingest_date").distinct().collect())
     if not dates:
         return
-    merged = keys
-    if path_exists(spark, partials_path):
-        old = spark.read.schema(PARTIALS_DDL).parquet(partials_path).where(
-            F.col("ingest_date").isin(dates) & (F.col("batch_id") != F.lit(int(batch_id)))
+    touched = mine.select("hour").distinct()
+    fresh = hourly_from_keys(
+        partials.where(F.col("ingest_date").isin(dates)).join(touched, "hour", "left_semi")
+    ).withColumn("ingest_date", F.to_date("window_start"))
+    merged = fresh
+    if path_exists(spark, hours_path):
+        kept = (
+            spark.read.schema(HOURS_DDL)
+            .parquet(hours_path)
+            .where(F.col("ingest_date").isin(dates))
+            .join(touched.withColumnRenamed("hour", "window_start"), "window_start", "left_anti")
         )
-        merged = old.unionByName(keys)
-    merged.write.mode("overwrite").partitionBy("ingest_date").parquet(os.path.join(staging, "partials"))
-    staged = spark.read.schema(PARTIALS_DDL).parquet(os.path.join(staging, "partials"))
-    _overwrite_dates(staged, partials_path, dates)
-    hours = hourly_from_keys(staged).withColumn("ingest_date", F.to_date("window_start"))
-    _overwrite_dates(hours, hours_path, dates)
+        merged = kept.unionByName(fresh)
+    # Stage first: the hours table cannot be overwritten while the plan reads it.
+    merged.repartition("ingest_date").write.mode("overwrite").partitionBy("ingest_date").parquet(
+        os.path.join(staging, "hours")
+    )
+    (
+        spark.read.schema(HOURS_DDL)
+        .parquet(os.path.join(staging, "hours"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ingest_date")
+        .parquet(hours_path)
+    )
     progress = batch.agg(F.max("ingested_at").alias("max_ingested_at"))
     progress.write.mode("overwrite").parquet(os.path.join(location, "progress", f"batch_id={batch_id}"))
 
