@@ -73,13 +73,24 @@ def write_raw_csv(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     return counts
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, name: str = "input") -> DataFrame:
-    """Read a headered CSV folder as text, bind columns by header name and cast to ``schema``."""
+def read_csv_table(
+    spark: SparkSession, path: str, schema: T.StructType, name: str = "input", null_tokens: tuple[str, ...] = ()
+) -> DataFrame:
+    """Read a headered CSV folder as text, bind columns by header name and cast to ``schema``.
+
+    Empty fields are NULL. ``null_tokens`` (for example ``("NA", "null")``) lists
+    further texts to read as NULL in files from other tools; the default keeps
+    every text, so an export reads back unchanged. A value that does not fit
+    its declared type fails the read.
+    """
     text = spark.read.options(**READ_OPTIONS).csv(path)
-    text = text.select(
-        [F.when(F.col(c) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in text.columns]
-    )
-    return conform(text, schema, name)
+    cols = []
+    for c in text.columns:
+        v = F.when(F.col(c) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(c))
+        if null_tokens:
+            v = F.when(v.isin(*null_tokens), F.lit(None).cast("string")).otherwise(v)
+        cols.append(v.alias(c))
+    return conform(text.select(cols), schema, name)
 
 
 def read_raw_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
