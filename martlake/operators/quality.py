@@ -387,3 +387,43 @@ SELECT strftime(ingested_at, '%Y-%m') AS arrival_month, count(*) AS deliveries,
        {rounded_ratio_sql('sum(CASE WHEN late THEN revenue ELSE 0 END) * 100', 'sum(revenue)', den_scale=2)}
          AS late_revenue_pct
 FROM f GROUP BY 1"""
+
+
+def region_moves(fact: DataFrame) -> DataFrame:
+    """Customers whose order lines carry more than one region (customers who moved keep
+    the old region on old lines): how many regions, the first and the latest one by
+    order date, and the dates of their first and latest lines.
+
+    The fact is reduced to one row per (customer, region) map-side before the
+    per-customer aggregate, so a heavy buyer is a few rows by then.
+    """
+    per = fact.groupBy("customer_id", "region").agg(
+        F.min("order_date").alias("_first"), F.max("order_date").alias("_last")
+    )
+    g = per.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("regions"),
+        F.min(F.struct(F.col("_first").alias("d"), F.col("region").alias("r"))).alias("_earliest"),
+        F.max(F.struct(F.col("_last").alias("d"), F.col("region").alias("r"))).alias("_latest"),
+    )
+    return (
+        g.where(F.col("regions") > 1)
+        .select(
+            "customer_id",
+            "regions",
+            F.col("_earliest.r").alias("first_region"),
+            F.col("_latest.r").alias("latest_region"),
+            F.col("_earliest.d").alias("first_order"),
+            F.col("_latest.d").alias("last_order"),
+        )
+        .orderBy("customer_id")
+    )
+
+
+REGION_MOVES_SQL = f"""WITH {FACT_TRANSACTIONS_SQL},
+per AS (SELECT customer_id, region, min(order_date) AS first_d, max(order_date) AS last_d
+        FROM fact GROUP BY 1, 2)
+SELECT customer_id, count(*) AS regions,
+       min({{'d': first_d, 'r': region}}).r AS first_region,
+       max({{'d': last_d, 'r': region}}).r AS latest_region,
+       min(first_d) AS first_order, max(last_d) AS last_order
+FROM per GROUP BY customer_id HAVING count(*) > 1"""

@@ -456,3 +456,7 @@ def late_arrival_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.customer_concentration(_fact(spark, folder))
+
+
+def region_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.region_moves(_fact(spark, folder))

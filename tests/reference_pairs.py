@@ -65,4 +65,5 @@ PAIRS = {
     "correction_impact": (q.correction_impact, quality.CORRECTION_IMPACT_SQL),
     "late_arrival_rate": (q.late_arrival_rate, quality.LATE_ARRIVAL_RATE_SQL),
     "customer_concentration": (q.customer_concentration, revenue.CUSTOMER_CONCENTRATION_SQL),
+    "region_moves": (q.region_moves, quality.REGION_MOVES_SQL),
 }
