@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import etl, generate
-from martlake.operators.quality import load_rejects
+from martlake.operators.quality import load_rejects, reject_reason
 from martlake.session import work_folder
 from martlake.sources import csv_export, tables
 
@@ -298,7 +298,10 @@ def merge_deliveries(spark: SparkSession, location: str, batch: DataFrame, befor
     new_rows = etl.loadable(winners.select(raw_cols))
     new_rows = new_rows.withColumns(etl.order_calendar_columns()).withColumn("profit_margin", etl.profit_margin())
     new_rows = new_rows.select(etl.FACT_COLUMNS)
-    new_rejects = load_rejects(winners.select(raw_cols))
+    # Winners are already one delivery per order: their reject reasons need no second de-duplication.
+    new_rejects = winners.select("order_id", "ingested_at", reject_reason().alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
 
     # Affected years: where winners land, and where the rows they replace live.
     # At most one row per calendar year reaches the driver.
