@@ -147,40 +147,37 @@ def dashboard_panels(fact: DataFrame, products: DataFrame, year=None, region=Non
     }
 
 
-# ---- reference SQL (DuckDB); the slice is year 2022 and region 'North' ----
+# ---- reference SQL (DuckDB) ----
+# The panels for the default choice (all years, all regions) and, as a second
+# check of the filters, for one year and region.
 
-SLICE_YEAR = 2022
-SLICE_REGION = "North"
+EXAMPLE_YEAR = 2022
+EXAMPLE_REGION = "North"
 
-_SLICE = f"""WITH {FACT_TRANSACTIONS_SQL}, {DIM_PRODUCTS_SQL},
-slice AS (SELECT * FROM fact WHERE order_year = {SLICE_YEAR} AND region = '{SLICE_REGION}')"""
 
-SLICE_TRANSACTIONS_SQL = f"{_SLICE} SELECT * FROM slice"
-
-WITH_CATEGORY_SQL = f"{_SLICE} SELECT slice.*, p.category FROM slice LEFT JOIN dim_products p USING (product_id)"
-
-KPI_SUMMARY_SQL = f"""{_SLICE}
+def _panel_sql(slice_predicate: str) -> dict[str, str]:
+    head = f"""WITH {FACT_TRANSACTIONS_SQL}, {DIM_PRODUCTS_SQL},
+slice AS (SELECT * FROM fact WHERE {slice_predicate})"""
+    return {
+        "slice_transactions": f"{head} SELECT * FROM slice",
+        "with_category": f"{head} SELECT slice.*, p.category FROM slice LEFT JOIN dim_products p USING (product_id)",
+        "kpi_summary": f"""{head}
 SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS total_revenue,
        CAST(coalesce(sum(profit), 0) AS DECIMAL(38,2)) AS total_profit,
        count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS unique_customers,
        {R('sum(revenue)', 'count(*)', mode='half_even')} AS avg_order_value
-FROM slice"""
-
-REVENUE_TREND_SQL = f"{_SLICE} SELECT year_month, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM slice GROUP BY 1"
-
-CATEGORY_MIX_SQL = f"""{_SLICE},
+FROM slice""",
+        "revenue_trend": f"{head} SELECT year_month, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM slice GROUP BY 1",
+        "category_mix": f"""{head},
 g AS (SELECT p.category, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
       FROM slice LEFT JOIN dim_products p USING (product_id) WHERE p.category IS NOT NULL GROUP BY 1),
 t AS (SELECT *, sum(revenue) OVER () AS total FROM g)
-SELECT category, revenue, {R('revenue * 100', 'total', mode='half_even', den_scale=2)} AS share_pct FROM t"""
-
-REGION_PERFORMANCE_SQL = f"{_SLICE} SELECT region, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM slice GROUP BY 1"
-
-SEGMENT_COMPARISON_SQL = f"""{_SLICE}
+SELECT category, revenue, {R('revenue * 100', 'total', mode='half_even', den_scale=2)} AS share_pct FROM t""",
+        "region_performance": f"{head} SELECT region, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM slice GROUP BY 1",
+        "segment_comparison": f"""{head}
 SELECT segment, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(profit) AS DECIMAL(38,2)) AS profit
-FROM slice GROUP BY 1"""
-
-RETENTION_MATRIX_SQL = f"""{_SLICE},
+FROM slice GROUP BY 1""",
+        "retention_matrix": f"""{head},
 first AS (SELECT customer_id, min(year_month) AS cohort_month FROM slice GROUP BY customer_id),
 act AS (SELECT f.cohort_month, s.year_month AS activity_month, count(DISTINCT s.customer_id) AS active
         FROM slice s JOIN first f USING (customer_id) GROUP BY 1, 2),
@@ -189,7 +186,22 @@ rows_kept AS (SELECT DISTINCT cohort_month FROM first ORDER BY cohort_month LIMI
 cols_kept AS (SELECT DISTINCT year_month AS activity_month FROM slice ORDER BY 1 LIMIT 12)
 SELECT cohort_month, activity_month, {R('active * 100', 'size', scale=1, mode='half_even', num_scale=0)} AS retention_pct
 FROM act JOIN size USING (cohort_month)
-WHERE cohort_month IN (SELECT cohort_month FROM rows_kept) AND activity_month IN (SELECT activity_month FROM cols_kept)"""
+WHERE cohort_month IN (SELECT cohort_month FROM rows_kept) AND activity_month IN (SELECT activity_month FROM cols_kept)""",
+    }
+
+
+_ALL = _panel_sql("TRUE")
+SLICE_TRANSACTIONS_SQL = _ALL["slice_transactions"]
+WITH_CATEGORY_SQL = _ALL["with_category"]
+KPI_SUMMARY_SQL = _ALL["kpi_summary"]
+REVENUE_TREND_SQL = _ALL["revenue_trend"]
+CATEGORY_MIX_SQL = _ALL["category_mix"]
+REGION_PERFORMANCE_SQL = _ALL["region_performance"]
+SEGMENT_COMPARISON_SQL = _ALL["segment_comparison"]
+RETENTION_MATRIX_SQL = _ALL["retention_matrix"]
+
+# The same panels for the example choice: year 2022, region 'North'.
+EXAMPLE_CHOICE_PANEL_SQL = _panel_sql(f"order_year = {EXAMPLE_YEAR} AND region = '{EXAMPLE_REGION}'")
 
 KPI_BY_YEAR_REGION_SQL = f"""WITH {FACT_TRANSACTIONS_SQL}
 SELECT order_year, region, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS total_revenue,

@@ -4,8 +4,9 @@
 and so on). Each function reads what it needs, builds the warehouse rows it
 stands on (the fact with ``build_fact_transactions``, the dimensions with
 ``build_dim_*``) and returns the analysis as a lazy DataFrame. Parameters
-keep their documented defaults; the dashboard slices use year 2022 and the
-'North' region, one concrete filter choice.
+keep their documented defaults: the dashboard panels use the default filter
+choice (all years, all regions); ``dashboard_refresh`` shows one concrete
+choice, year 2022 and region 'North', whose year prunes the fact's partitions.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from martlake.session import work_folder
 from martlake.sources import csv_export, csv_lines, streams, tables
 from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor
 
-SLICE_YEAR = panels.SLICE_YEAR
-SLICE_REGION = panels.SLICE_REGION
+SLICE_YEAR = None
+SLICE_REGION = None
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,7 +441,9 @@ def run_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     location = work_folder(spark, "warehouse")
     warehouse.refresh_warehouse(spark, folder, location, generate_if_missing=False).collect()
-    return jobs.dashboard_refresh(spark, location, work_folder(spark, "dashboard"), SLICE_YEAR, SLICE_REGION)
+    return jobs.dashboard_refresh(
+        spark, location, work_folder(spark, "dashboard"), panels.EXAMPLE_YEAR, panels.EXAMPLE_REGION
+    )
 
 
 # ---- feed and concentration reports ----

@@ -2,6 +2,24 @@
 
 from martlake.operators import clv, cohorts, etl, panels, quality, revenue
 from martlake.plans import folder_queries as q
+from martlake.sources import tables
+
+
+def _example_choice(panel):
+    """A dashboard panel over the example year and region."""
+
+    def run(spark, folder):
+        fact = etl.build_fact_transactions(tables.read_transactions(spark, folder))
+        sliced = panels.slice_transactions(fact, panels.EXAMPLE_YEAR, panels.EXAMPLE_REGION)
+        products = etl.build_dim_products(tables.read_products(spark, folder))
+        if panel in ("with_category", "category_mix"):
+            return getattr(panels, panel)(sliced, products)
+        if panel == "slice_transactions":
+            return sliced
+        return getattr(panels, panel)(sliced)
+
+    return run
+
 
 PAIRS = {
     "build_fact_transactions": (q.build_fact_transactions, etl.BUILD_FACT_TRANSACTIONS_SQL),
@@ -67,3 +85,6 @@ PAIRS = {
     "customer_concentration": (q.customer_concentration, revenue.CUSTOMER_CONCENTRATION_SQL),
     "region_moves": (q.region_moves, quality.REGION_MOVES_SQL),
 }
+PAIRS.update(
+    {f"{name}_example_choice": (_example_choice(name), sql) for name, sql in panels.EXAMPLE_CHOICE_PANEL_SQL.items()}
+)
