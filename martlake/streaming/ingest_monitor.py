@@ -7,7 +7,7 @@ before the arrival date) and the revenue of distinct deliveries.
 Distinct counts cannot be merged from per-batch counts, so each micro-batch
 first reduces its rows to one row per delivery - ``(hour, order_id,
 ingested_at)``, since rows equal in order id and arrival time are copies -
-and stores them in a *partials* table under its own ``(ingest_date,
+and stores them in a *partials* table under its own ``(ingest_month,
 batch_id)`` partitions. The hours the batch touched are then recomputed from
 the partials of those hours. Everything a batch writes is keyed by its batch
 id and replaced on replay, so a batch applied twice after a failure counts
@@ -31,11 +31,11 @@ from martlake.streaming.fact_stream import _start
 
 PARTIALS_DDL = (
     "hour timestamp_ntz, order_id string, ingested_at timestamp_ntz, copies bigint, late boolean, "
-    "revenue decimal(18,2), batch_id bigint, ingest_date date"
+    "revenue decimal(18,2), batch_id bigint, ingest_month string"
 )
 HOURS_DDL = (
     "window_start timestamp_ntz, rows bigint, deliveries bigint, orders bigint, late_rows bigint, "
-    "revenue decimal(38,2), ingest_date date"
+    "revenue decimal(38,2), ingest_month string"
 )
 HOUR_COLUMNS = ["window_start", "rows", "deliveries", "orders", "late_rows", "revenue"]
 
@@ -70,48 +70,48 @@ def ingest_hourly(transactions: DataFrame, late_days: int = 7) -> DataFrame:
 def apply_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id: int, late_days: int = 7) -> None:
     """Add one micro-batch: store its per-delivery rows, then recompute the hours it touched.
 
-    A batch writes only its own ``(ingest_date, batch_id)`` partitions of the
+    A batch writes only its own ``(ingest_month, batch_id)`` partitions of the
     partials table, so a replay replaces exactly what it wrote before and the
     cost of a batch does not grow with the data already stored. The touched
     hours are recomputed from the partials of those hours alone (rows are
-    sorted by hour within a date, so the Parquet reader skips other hours),
-    and each touched date's few hour rows are rewritten in the hours table.
+    sorted by hour within a month, so the Parquet reader skips other hours),
+    and each touched month's hour rows (at most 744) are rewritten in the hours table.
     """
     partials_path = os.path.join(location, "partials")
     hours_path = os.path.join(location, "hours")
     staging = os.path.join(location, "_staging")
     keys = delivery_keys(batch, late_days).withColumns(
-        {"batch_id": F.lit(int(batch_id)).cast("bigint"), "ingest_date": F.to_date("hour")}
+        {"batch_id": F.lit(int(batch_id)).cast("bigint"), "ingest_month": F.date_format("hour", "yyyy-MM")}
     )
     (
-        keys.repartition("ingest_date")
+        keys.repartition("ingest_month")
         .sortWithinPartitions("hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_date", "batch_id")
+        .partitionBy("ingest_month", "batch_id")
         .parquet(partials_path)
     )
     partials = spark.read.schema(PARTIALS_DDL).parquet(partials_path)
     mine = partials.where(F.col("batch_id") == F.lit(int(batch_id)))
-    # Arrival dates of one micro-batch: a handful of values.
-    dates = sorted(r[0] for r in mine.select("ingest_date").distinct().collect())
-    if not dates:
+    # Arrival months of one micro-batch: a handful of values.
+    months = sorted(r[0] for r in mine.select("ingest_month").distinct().collect())
+    if not months:
         return
     touched = mine.select("hour").distinct()
     fresh = hourly_from_keys(
-        partials.where(F.col("ingest_date").isin(dates)).join(touched, "hour", "left_semi")
-    ).withColumn("ingest_date", F.to_date("window_start"))
+        partials.where(F.col("ingest_month").isin(months)).join(touched, "hour", "left_semi")
+    ).withColumn("ingest_month", F.date_format("window_start", "yyyy-MM"))
     merged = fresh
     if path_exists(spark, hours_path):
         kept = (
             spark.read.schema(HOURS_DDL)
             .parquet(hours_path)
-            .where(F.col("ingest_date").isin(dates))
+            .where(F.col("ingest_month").isin(months))
             .join(touched.withColumnRenamed("hour", "window_start"), "window_start", "left_anti")
         )
         merged = kept.unionByName(fresh)
     # Stage first: the hours table cannot be overwritten while the plan reads it.
-    merged.repartition("ingest_date").write.mode("overwrite").partitionBy("ingest_date").parquet(
+    merged.repartition("ingest_month").write.mode("overwrite").partitionBy("ingest_month").parquet(
         os.path.join(staging, "hours")
     )
     (
@@ -119,7 +119,7 @@ def apply_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id:
         .parquet(os.path.join(staging, "hours"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_date")
+        .partitionBy("ingest_month")
         .parquet(hours_path)
     )
     progress = batch.agg(F.max("ingested_at").alias("max_ingested_at"))
