@@ -113,12 +113,17 @@ def loadable(transactions: DataFrame) -> DataFrame:
     return complete.where(~((F.col("revenue") == 0) & (F.col("profit") == 0)))
 
 
+def fact_rows(current: DataFrame) -> DataFrame:
+    """Fact rows from current deliveries (at most one per order id): the loadable
+    ones, with calendar parts and profit margin."""
+    fact = loadable(current.select(RAW_TX_COLUMNS)).withColumns(order_calendar_columns())
+    return fact.withColumn("profit_margin", profit_margin()).select(FACT_COLUMNS)
+
+
 def build_fact_transactions(transactions: DataFrame) -> DataFrame:
     """The warehouse fact: one row per order id, its latest complete delivery,
     with calendar parts and profit margin (NULL on zero revenue)."""
-    current = latest_deliveries(transactions.select(RAW_TX_COLUMNS))
-    fact = loadable(current).withColumns(order_calendar_columns())
-    return fact.withColumn("profit_margin", profit_margin()).select(FACT_COLUMNS)
+    return fact_rows(latest_deliveries(transactions.select(RAW_TX_COLUMNS)))
 
 
 def build_dim_customers(customers: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import etl, generate
-from martlake.operators.quality import load_rejects, reject_reason
+from martlake.operators.quality import reject_reason
 from martlake.session import work_folder
 from martlake.sources import csv_export, tables
 
@@ -295,9 +295,7 @@ def merge_deliveries(spark: SparkSession, location: str, batch: DataFrame, befor
         _remove_own_folder(spark, staging)
         return []
 
-    new_rows = etl.loadable(winners.select(raw_cols))
-    new_rows = new_rows.withColumns(etl.order_calendar_columns()).withColumn("profit_margin", etl.profit_margin())
-    new_rows = new_rows.select(etl.FACT_COLUMNS)
+    new_rows = etl.fact_rows(winners)
     # Winners are already one delivery per order: their reject reasons need no second de-duplication.
     new_rejects = winners.select("order_id", "ingested_at", reject_reason().alias("reason")).where(
         F.col("reason").isNotNull()
@@ -347,7 +345,18 @@ def _cutoff_split(transactions: DataFrame, cutoff: str) -> tuple[DataFrame, Data
 
 
 def load_then_merge(spark: SparkSession, transactions: DataFrame, location: str, cutoff: str) -> DataFrame:
-    """Store the fact of the deliveries before ``cutoff``, then merge the rest as one batch."""
+    """Store the fact of the deliveries before ``cutoff``, then merge the rest as one batch.
+
+    The current deliveries before the cutoff are found once and staged; the
+    stored fact and its rejects are both derived from that written table.
+    """
     before, batch = _cutoff_split(transactions, cutoff)
-    write_fact_state(etl.build_fact_transactions(before), load_rejects(before), location)
+    staging = work_folder(spark, "initial-load")
+    etl.latest_deliveries(before.select(etl.RAW_TX_COLUMNS)).write.mode("overwrite").parquet(staging)
+    current = spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(staging)
+    rejects = current.select("order_id", "ingested_at", reject_reason().alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+    write_fact_state(etl.fact_rows(current), rejects, location)
+    _remove_own_folder(spark, staging)
     return upsert_fact_transactions(spark, location, batch)
