@@ -27,8 +27,10 @@ from martlake.llm.common import arrow_schema, map_rows, table
 #: The split pattern that belongs to the rank files: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Texts are encoded together up to about this many characters, which bounds a task's memory.
+TOGETHER_CHARS = 8_000_000
 #: A task forgets its encoded pieces before a batch when it has more than this many.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 
 
 class RankQueue:
@@ -69,16 +71,20 @@ class RankQueue:
         return rank, found[0] if len(found) == 1 else np.unique(np.concatenate(found))
 
 
-class BytePairCodec:
-    """Encodes text to token ids and decodes ids to bytes by a table of ranks."""
+def read_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    """The token ids of a rank file, whose lines hold a token in base 64 and its rank."""
+    pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+class BytePairEncoder:
+    """Encodes text to token ids by a table of ranks."""
 
     def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN) -> None:
-        pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = read_ranks(rank_lines)
         self.split = regex.compile(pattern).findall
-        self.size = max(self.tokens, default=0) + 1
-        self.byte_ids = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+        self.size = max(self.ranks.values(), default=0) + 1
+        self.byte_ids = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
         halves = [
             (self.ranks[token[:i]] * self.size + self.ranks[token[i:]], rank, self.ranks[token[:i]], self.ranks[token[i:]])
             for token, rank in self.ranks.items()
@@ -86,7 +92,8 @@ class BytePairCodec:
             if token[:i] in self.ranks and token[i:] in self.ranks
         ]
         table = np.array(sorted(halves), np.int64).reshape(-1, 4)
-        self.pair_keys, self.pair_ranks = np.append(table[:, 0], np.iinfo(np.int64).max), np.append(table[:, 1], -1)
+        self.pair_keys = np.append(table[:, 0], np.iinfo(np.int64).max)
+        self.pair_ranks = np.append(table[:, 1], -1).astype(np.int32)
         # Tokens that can join a neighbour at a lower rank than their own: that merge goes before others of their rank.
         self.hasty = np.zeros(self.size, bool)
         for side in (2, 3):
@@ -99,9 +106,9 @@ class BytePairCodec:
 
     def pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank at which two symbols join; -1 if they do not, or if one is missing."""
-        keys = left * self.size + right
+        keys = left.astype(np.int64) * self.size + right
         at = np.searchsorted(self.pair_keys, keys)
-        return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ranks[at], -1)
+        return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ranks[at], np.int32(-1))
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each non-empty piece, as little-endian unsigned 32-bit integers."""
@@ -110,14 +117,15 @@ class BytePairCodec:
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         ends = np.cumsum(sizes)
         none = int(ends[-1])  # the place of the missing neighbour at either end of a piece
-        piece = np.repeat(np.arange(len(pieces)), sizes)
-        symbol = np.append(self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], -1)
-        after, before = np.minimum(np.arange(1, none + 2), none), np.arange(-1, none)
+        piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
+        symbol = np.append(self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], np.int32(-1))
+        after, before = np.arange(1, none + 2, dtype=np.int32), np.arange(-1, none, dtype=np.int32)
+        after[none] = none
         after[ends - 1] = before[ends - sizes] = none
         alive = np.ones(none, bool)
         pair = self.pair_rank(symbol, symbol[after])
         queue = RankQueue(self.size)
-        queue.push(np.arange(none), pair[:none])
+        queue.push(np.arange(none, dtype=np.int32), pair[:none])
         while queue.top:
             rank, at = queue.pop()
             at = at[pair[at] == rank]
@@ -174,15 +182,11 @@ class BytePairCodec:
         ]
         return [b"".join(map(self.packed.__getitem__, row.tolist())) for row in rows]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
-def _codec(spark: SparkSession, rank_file: str):
-    """Starts a codec in a task; the rank file, of fixed size, is read once and sent to the executors."""
+def _rank_lines(spark: SparkSession, rank_file: str):
+    """The rank file, of fixed size, read once and sent to the executors."""
     with open(rank_file, "rb") as file:
-        lines = spark.sparkContext.broadcast(file.read())
-    return lambda: BytePairCodec(lines.value)
+        return spark.sparkContext.broadcast(file.read())
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -190,25 +194,27 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
 
     Special tokens are never produced; null and empty texts have no ids.
     """
-    start = _codec(docs.sparkSession, rank_file)
+    lines = _rank_lines(docs.sparkSession, rank_file)
     schema = "doc_id long, ids binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = start()
+        encoder = BytePairEncoder(lines.value)
         for batch in batches:
-            ids = codec.encode([text or "" for text in batch.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], schema=arrow_schema(schema))
+            rows = max(1, batch.num_rows * TOGETHER_CHARS // max(batch.nbytes, TOGETHER_CHARS))
+            for part in (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)):
+                ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], schema=arrow_schema(schema))
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that the ids of ``encode_texts`` stand for."""
-    codec = _codec(encoded.sparkSession, rank_file)
+    lines = _rank_lines(encoded.sparkSession, rank_file)
 
     def start():
-        decode = codec().decode
-        return lambda doc_id, ids: [(doc_id, ids, decode(ids))]
+        token = {rank: token for token, rank in read_ranks(lines.value).items()}.__getitem__
+        return lambda doc_id, ids: [(doc_id, ids, b"".join(map(token, np.frombuffer(ids, "<u4").tolist())))]
 
     return map_rows(encoded.select("doc_id", "ids"), "doc_id long, ids binary, decoded binary", start)
 
