@@ -1,5 +1,6 @@
 """Command line: load the warehouse, run the analyses, refresh the dashboard.
 
+    python -m martlake generate  --raw RAW_DIR [--customers N --products N --transactions N]
     python -m martlake refresh   --raw RAW_DIR --warehouse WH_DIR
     python -m martlake analyses  --warehouse WH_DIR --out OUT_DIR
     python -m martlake dashboard --warehouse WH_DIR --out OUT_DIR [--year 2022] [--region North]
@@ -28,6 +29,13 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--no-generate", action="store_true", help="fail instead of generating missing input")
 
+    generate = sub.add_parser("generate", help="write generated customers, products and order lines as CSV")
+    generate.add_argument("--raw", required=True)
+    generate.add_argument("--customers", type=int, default=5_000)
+    generate.add_argument("--products", type=int, default=500)
+    generate.add_argument("--transactions", type=int, default=50_000)
+    generate.add_argument("--seed", type=int, default=42)
+
     analyses = sub.add_parser("analyses", help="run the twelve warehouse analyses")
     analyses.add_argument("--warehouse", required=True)
     analyses.add_argument("--out", required=True)
@@ -47,6 +55,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if args.command == "refresh":
         result = warehouse.refresh_warehouse(spark, args.raw, args.warehouse, generate_if_missing=not args.no_generate)
+    elif args.command == "generate":
+        result = warehouse.generate_raw_tables(
+            spark, args.raw, args.customers, args.products, args.transactions, args.seed
+        )
     elif args.command == "analyses":
         result = jobs.run_all_analyses(spark, args.warehouse, args.out)
     elif args.command == "dashboard":

@@ -182,11 +182,15 @@ def price_transactions(lines: DataFrame, customers: DataFrame, products: DataFra
     each half-even to cents; profit is the difference of the rounded values.
     Lines whose product or customer is unknown (or NULL) are dropped.
     """
-    cust = customers.select("customer_id", "region", "segment").dropDuplicates(["customer_id"])
+    # Rows of one customer are copies. Joining on a copy of the key gives both sides an exchange
+    # of their own, which lets adaptive execution split the lines of a very large buyer.
+    cust = customers.groupBy("customer_id").agg(
+        F.max("customer_id").alias("_buyer"), F.first("region").alias("region"), F.first("segment").alias("segment")
+    ).drop("customer_id")
     prod = products.select("product_id", "unit_price", "unit_cost")
     line_cols = [c for c in ("order_id", "ingested_at", "order_date") if c in lines.columns]
     base = lines.select(*line_cols, "customer_id", "product_id", "quantity", "discount")
-    priced = base.join(prod, "product_id").join(cust, "customer_id")
+    priced = base.join(prod, "product_id").join(cust, F.col("customer_id") == F.col("_buyer"))
     revenue = F.bround(F.col("quantity") * F.col("unit_price") * (F.lit(1) - F.col("discount")), 2)
     cost = F.bround(F.col("quantity") * F.col("unit_cost"), 2)
     priced = priced.withColumns(

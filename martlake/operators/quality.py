@@ -31,32 +31,32 @@ def deliveries(transactions: DataFrame) -> DataFrame:
 
 def orphan_transactions(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Deliveries whose non-NULL customer or whose product is missing from the export or catalog."""
-    d = transactions.select("order_id", "ingested_at", "customer_id", "product_id").distinct()
-    known_c = customers.select("customer_id").distinct()
-    known_p = products.select("product_id").distinct()
-    # Unknown ids are few; the key sets are reduced before the row-level joins.
-    lost_c = (
-        d.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        .join(known_c, "customer_id", "left_anti")
-        .withColumn("_c", F.lit(True))
-    )
-    lost_p = d.select("product_id").distinct().join(known_p, "product_id", "left_anti").withColumn("_p", F.lit(True))
-    flagged = d.join(lost_c, "customer_id", "left").join(lost_p, "product_id", "left")
-    flagged = flagged.where(F.col("_c").isNotNull() | F.col("_p").isNotNull())
+    rows = transactions.select("order_id", "ingested_at", "customer_id", "product_id")
+    lost = {}
+    for key, known in (("customer_id", customers), ("product_id", products)):
+        ids = rows.select(key).where(F.col(key).isNotNull()).distinct()
+        # Few ids are lost. A copy of the key gives the row-level join exchanges of its own on
+        # both sides, so that adaptive execution can split a very common buyer or product.
+        missing = ids.join(known.select(key).distinct(), key, "left_anti").groupBy(key)
+        lost[key] = missing.agg(F.max(key).alias(f"_{key}")).drop(key)
+    flagged = rows
+    for key, missing in lost.items():
+        flagged = flagged.join(missing, F.col(key) == F.col(f"_{key}"), "left")
+    no_customer, no_product = F.col("_customer_id").isNotNull(), F.col("_product_id").isNotNull()
     missing = (
-        F.when(F.col("_c").isNotNull() & F.col("_p").isNotNull(), F.lit("both"))
-        .when(F.col("_c").isNotNull(), F.lit("customer"))
+        F.when(no_customer & no_product, F.lit("both"))
+        .when(no_customer, F.lit("customer"))
         .otherwise(F.lit("product"))
     )
-    return flagged.select("order_id", "ingested_at", "customer_id", "product_id", missing.alias("missing")).orderBy(
-        *_KEYED
-    )
+    orphans = flagged.where(no_customer | no_product)
+    return orphans.select("order_id", "ingested_at", "customer_id", "product_id", missing.alias("missing")).distinct()
 
 
 def duplicate_deliveries(transactions: DataFrame) -> DataFrame:
     """Order ids delivered more than once: row count, distinct versions, first and last
     delivery, and whether any two rows differ beyond ``ingested_at``."""
-    copies = transactions.groupBy(*RAW_TX_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # Dealt out by order once, the rows need no further exchange for either grouping.
+    copies = transactions.repartition("order_id").groupBy(*RAW_TX_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     content = [c for c in RAW_TX_COLUMNS if c not in ("order_id", "ingested_at")]
     g = copies.groupBy("order_id").agg(
         F.sum("copies").alias("deliveries"),

@@ -12,10 +12,11 @@ choice, year 2022 and region 'North', whose year prunes the fact's partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import approx, clv, cohorts, etl, generate, panels, quality, revenue
-from martlake.plans import jobs, warehouse
+from martlake.plans import delivery_log, jobs, warehouse
 from martlake.session import work_folder
 from martlake.sources import csv_export, csv_lines, streams, tables
 from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor
@@ -44,7 +45,10 @@ def _slice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return _fact(spark, folder)
+    """Write the fact, partitioned by order year, and return the written table."""
+    location = work_folder(spark, "fact")
+    warehouse.write_table(_fact(spark, folder), location, warehouse.FACT, register=False)
+    return warehouse.read_table(spark, location, warehouse.FACT)
 
 
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,7 +314,8 @@ def fact_dimension_label_mismatch(spark: SparkSession, folder: str) -> DataFrame
 
 
 def read_raw_transaction_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_lines.read_raw_transaction_csv(tables.read_csv_lines(spark, folder))
+    """Write accepted lines, quarantined lines and counts per file, and return the accepted lines."""
+    return csv_lines.load_csv_lines(tables.read_csv_lines(spark, folder), work_folder(spark, "csv-lines"))
 
 
 def write_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,7 +329,9 @@ def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.refresh_warehouse(spark, folder, work_folder(spark, "warehouse"), generate_if_missing=False)
+    """Load the folder's raw tables; a folder without any first gets generated ones, in a folder of this run."""
+    raw = folder if warehouse.raw_tables_present(spark, folder) else work_folder(spark, "generated")
+    return warehouse.refresh_warehouse(spark, raw, work_folder(spark, "warehouse"))
 
 
 # Revenue by order year and category, joining the fact to two dimensions.
@@ -349,7 +356,11 @@ MERGE_CUTOFF = "2023-01-01 00:00:00"
 
 def upsert_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     location = work_folder(spark, "warehouse")
-    return warehouse.load_then_merge(spark, tables.read_transactions(spark, folder), location, MERGE_CUTOFF)
+    deliveries = tables.read_transactions(spark, folder)
+    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
+    delivery_log.append_batch(location, deliveries.where(F.col("ingested_at") < cutoff), "initial")
+    delivery_log.append_batch(location, deliveries.where(F.col("ingested_at") >= cutoff), "update")
+    return delivery_log.read_fact(spark, location)
 
 
 def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,7 +374,28 @@ def generate_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return generate.generate_transactions(tables.read_customers(spark, folder), tables.read_products(spark, folder))
+    """Generate order lines, write them as CSV with the customers and products they name, and return them."""
+    customers, products = tables.read_customers(spark, folder), tables.read_products(spark, folder)
+    lines = generate.generate_transactions(customers, products)
+    written = work_folder(spark, "generated")
+    raw = {"retail_customers": customers, "retail_products": products, "retail_transactions": lines}
+    csv_export.write_raw_csv(raw, written)
+    path = csv_export.csv_folder(written, "retail_transactions")
+    return csv_export.read_csv_table(spark, path, schemas.ORDER_LINE, "retail_transactions")
+
+
+def generate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate and write stand-in tables with as many customers, products and orders as the folder's tables have."""
+    sizes = [
+        rows.select(F.count_distinct(key)).first()[0]
+        for rows, key in (
+            (tables.read_customers(spark, folder), "customer_id"),
+            (tables.read_products(spark, folder), "product_id"),
+            (tables.read_transactions(spark, folder), "order_id"),
+        )
+    ]
+    counts = warehouse.generate_raw_tables(spark, work_folder(spark, "generated"), *sizes)
+    return counts.select(F.regexp_replace("table_name", "^retail_", "").alias("table_name"), "row_count")
 
 
 # ---- approximate analyses ----
@@ -394,7 +426,7 @@ def stream_transactions_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     run = work_folder(spark, "stream-fact")
     source = streams.stream_table(spark, folder, "retail_transactions", schemas.RAW_TRANSACTIONS)
     _bounded_run(fact_stream.start_fact_stream(source, run, f"{run}/_checkpoint", available_now=True))
-    return warehouse.read_table(spark, run, warehouse.FACT)
+    return delivery_log.read_fact(spark, run)
 
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,11 +454,8 @@ def stream_csv_landing(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_daily_revenue_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     run = work_folder(spark, "stream-daily")
     source = streams.stream_table(spark, folder, "retail_transactions", schemas.RAW_TRANSACTIONS)
-    sink = f"{run}/daily"
-    _bounded_run(daily_revenue.start_daily_revenue(source, sink, f"{run}/_checkpoint", available_now=True))
-    return spark.read.schema("order_date date, deliveries bigint, revenue decimal(38,2)").parquet(sink).orderBy(
-        "order_date"
-    )
+    _bounded_run(daily_revenue.start_daily_revenue(source, run, f"{run}/_checkpoint", available_now=True))
+    return daily_revenue.read_daily_revenue(spark, run)
 
 
 # ---- entry points ----

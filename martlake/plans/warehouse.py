@@ -1,4 +1,4 @@
-"""The star-schema warehouse: create, load, query and merge.
+"""The star-schema warehouse: create, load and query.
 
 A warehouse is a folder holding one Parquet table per star-schema table
 (``dim_customers``, ``dim_products``, ``dim_dates``, ``fact_transactions``),
@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import etl, generate
-from martlake.operators.quality import reject_reason
-from martlake.session import work_folder
 from martlake.sources import csv_export, tables
 
 log = logging.getLogger(__name__)
 
 FACT = "fact_transactions"
-REJECTS = "fact_rejects"  # orders whose latest delivery is incomplete, kept for merges
 PARTITION_COLUMN = "order_year"
+#: Texts that stand for a missing value in raw CSV files.
+NULL_TOKENS = ("NA", "N/A", "null")
 
 # Columns each raw table must carry for its star-schema table to be built.
 REQUIRED_RAW_COLUMNS = {
@@ -49,13 +48,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def check_raw_columns(raw_columns: dict[str, list[str]]) -> None:
     """Fail, before anything is written, if a raw table lacks a needed column."""
     problems = []
@@ -105,6 +97,13 @@ def warehouse_columns() -> list[tuple[str, str, int, str]]:
     ]
 
 
+def empty_earlier_table(spark: SparkSession, name: str) -> None:
+    """Overwrite the registered table ``name``, wherever it lies, with no rows; dropping it would leave its files."""
+    if spark.catalog.tableExists(name):
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        spark.table(name).limit(0).write.mode("overwrite").parquet(details["Location"])
+
+
 def create_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location: str) -> DataFrame:
     """Check the raw tables' columns, then (re)create the four tables empty.
 
@@ -115,6 +114,7 @@ def create_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location: s
     """
     check_raw_columns({name: df.columns for name, df in raw.items()})
     for name, schema in schemas.WAREHOUSE_TABLES.items():
+        empty_earlier_table(spark, name)
         write_table(spark.createDataFrame([], schema), location, name)
     listing = None
     for name, schema in schemas.WAREHOUSE_TABLES.items():
@@ -158,9 +158,14 @@ def generate_raw_tables(
     )
 
 
-def read_raw_input(spark: SparkSession, raw_folder: str, generate_if_missing: bool = True) -> dict[str, DataFrame]:
+def read_raw_input(
+    spark: SparkSession,
+    raw_folder: str,
+    generate_if_missing: bool = True,
+    null_tokens: tuple[str, ...] = NULL_TOKENS,
+) -> dict[str, DataFrame]:
     """The three raw tables with declared schemas; generated when none exist, an
-    error when only some exist."""
+    error when only some exist. CSV fields equal to one of ``null_tokens`` are NULL."""
     found = raw_tables_present(spark, raw_folder)
     if not found and generate_if_missing:
         log.info("no raw tables in %s: generating stand-in tables", raw_folder)
@@ -179,10 +184,10 @@ def read_raw_input(spark: SparkSession, raw_folder: str, generate_if_missing: bo
             if name == "retail_transactions" and "ingested_at" not in header:
                 # Generated order lines carry no delivery time: each is taken as
                 # delivered at the start of its order day.
-                lines = csv_export.read_csv_table(spark, path, schemas.ORDER_LINE, name)
+                lines = csv_export.read_csv_table(spark, path, schemas.ORDER_LINE, name, null_tokens)
                 raw[name] = lines.withColumn("ingested_at", F.col("order_date").cast("timestamp_ntz"))
             else:
-                raw[name] = csv_export.read_csv_table(spark, path, schemas.RAW_TABLES[name], name)
+                raw[name] = csv_export.read_csv_table(spark, path, schemas.RAW_TABLES[name], name, null_tokens)
     return raw
 
 
@@ -225,138 +230,3 @@ def query_warehouse(spark: SparkSession, location: str, sql: str, args: dict | N
     for name, df in read_warehouse(spark, location).items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql, args=args or {})
-
-
-# ---- merging a batch of deliveries into a stored fact ----
-
-
-def _read_or_empty(spark: SparkSession, location: str, name: str, schema_ddl: str) -> DataFrame:
-    path = table_path(location, name)
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema_ddl)
-
-
-def write_fact_state(fact: DataFrame, rejects: DataFrame, location: str) -> None:
-    """Store a fact and the orders whose latest delivery was rejected."""
-    write_table(fact, location, FACT, register=False)
-    write_table(rejects.select("order_id", "ingested_at", "reason"), location, REJECTS, register=False)
-
-
-def ensure_fact_state(spark: SparkSession, location: str) -> None:
-    """Create an empty stored fact (and rejects table) when none exists yet."""
-    if not path_exists(spark, table_path(location, FACT)):
-        write_fact_state(
-            spark.createDataFrame([], schemas.FACT_TRANSACTIONS),
-            spark.createDataFrame([], "order_id string, ingested_at timestamp_ntz, reason string"),
-            location,
-        )
-
-
-def upsert_fact_transactions(spark: SparkSession, location: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the stored fact (see ``merge_deliveries``) and return the fact."""
-    merge_deliveries(spark, location, batch)
-    return read_table(spark, location, FACT)
-
-
-def merge_deliveries(spark: SparkSession, location: str, batch: DataFrame, before_write=None) -> list[int]:
-    """Merge deliveries into the stored fact by ``order_id``: a delivery later than the
-    stored one replaces it, an older or equal one is ignored, and an incomplete
-    latest delivery removes the order (remembered in ``fact_rejects`` so that an
-    older delivery arriving later cannot resurrect it).
-
-    Only the ``order_year`` partitions that gain or lose rows are rewritten;
-    new partition contents are staged under the session's checkpoint folder
-    first, since a table cannot be overwritten while it is being read.
-    Merging the same batch twice changes nothing. Returns the order years
-    whose partitions changed; ``before_write(years)``, when given, is called
-    with them before anything is written.
-    """
-    fact_path = table_path(location, FACT)
-    raw_cols = etl.RAW_TX_COLUMNS
-    candidates = etl.latest_deliveries(batch.select(raw_cols))
-    stored_fact = read_table(spark, location, FACT)
-    stored_rejects = _read_or_empty(
-        spark, location, REJECTS, "order_id string, ingested_at timestamp_ntz, reason string"
-    )
-    stored_keys = stored_fact.select("order_id", "ingested_at", PARTITION_COLUMN).unionByName(
-        stored_rejects.select("order_id", "ingested_at", F.lit(None).cast("int").alias(PARTITION_COLUMN))
-    )
-    stored_keys = stored_keys.select(
-        "order_id", F.col("ingested_at").alias("_stored_at"), F.col(PARTITION_COLUMN).alias("_stored_year")
-    )
-    judged = candidates.join(stored_keys, "order_id", "left")
-    winners = judged.where(F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at")))
-    staging = work_folder(spark, "fact-merge")
-    winners.write.mode("overwrite").parquet(os.path.join(staging, "winners"))
-    winners = spark.read.parquet(os.path.join(staging, "winners"))
-    if winners.isEmpty():
-        # Nothing newer than what is stored: a re-merged batch is a no-op.
-        _remove_own_folder(spark, staging)
-        return []
-
-    new_rows = etl.fact_rows(winners)
-    # Winners are already one delivery per order: their reject reasons need no second de-duplication.
-    new_rejects = winners.select("order_id", "ingested_at", reject_reason().alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-
-    # Affected years: where winners land, and where the rows they replace live.
-    # At most one row per calendar year reaches the driver.
-    affected = (
-        new_rows.select(PARTITION_COLUMN)
-        .unionByName(winners.where(F.col("_stored_year").isNotNull()).select(F.col("_stored_year").alias(PARTITION_COLUMN)))
-        .distinct()
-    )
-    years = sorted(r[0] for r in affected.collect())
-    if before_write is not None:
-        before_write(years)
-    replaced = winners.select("order_id")
-
-    if years:
-        kept = stored_fact.where(F.col(PARTITION_COLUMN).isin(years)).join(replaced, "order_id", "left_anti")
-        merged = kept.select(etl.FACT_COLUMNS).unionByName(new_rows)
-        merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(os.path.join(staging, "fact"))
-        staged = spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(os.path.join(staging, "fact"))
-        staged_years = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(fact_path)
-        )
-        empty = spark.createDataFrame([], schemas.FACT_TRANSACTIONS).drop(PARTITION_COLUMN)
-        for y in years:
-            if y not in staged_years:
-                empty.write.mode("overwrite").parquet(os.path.join(fact_path, f"{PARTITION_COLUMN}={y}"))
-
-    # The rejects side table is rewritten whenever a batch brings newer deliveries.
-    rej_kept = stored_rejects.join(replaced, "order_id", "left_anti")
-    rej_merged = rej_kept.select("order_id", "ingested_at", "reason").unionByName(new_rejects)
-    rej_merged.write.mode("overwrite").parquet(os.path.join(staging, "rejects"))
-    spark.read.parquet(os.path.join(staging, "rejects")).write.mode("overwrite").parquet(table_path(location, REJECTS))
-    _remove_own_folder(spark, staging)
-    return years
-
-
-def _cutoff_split(transactions: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    ts = F.lit(cutoff).cast("timestamp_ntz")
-    return transactions.where(F.col("ingested_at") < ts), transactions.where(F.col("ingested_at") >= ts)
-
-
-def load_then_merge(spark: SparkSession, transactions: DataFrame, location: str, cutoff: str) -> DataFrame:
-    """Store the fact of the deliveries before ``cutoff``, then merge the rest as one batch.
-
-    The current deliveries before the cutoff are found once and staged; the
-    stored fact and its rejects are both derived from that written table.
-    """
-    before, batch = _cutoff_split(transactions, cutoff)
-    staging = work_folder(spark, "initial-load")
-    etl.latest_deliveries(before.select(etl.RAW_TX_COLUMNS)).write.mode("overwrite").parquet(staging)
-    current = spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(staging)
-    rejects = current.select("order_id", "ingested_at", reject_reason().alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-    write_fact_state(etl.fact_rows(current), rejects, location)
-    _remove_own_folder(spark, staging)
-    return upsert_fact_transactions(spark, location, batch)

@@ -23,6 +23,7 @@ Rules:
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 from martlake import schemas
 
 NULL_TOKENS = ("", "NA", "null", "N/A")
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: A code point that is never a character, put in place of the commas that separate fields.
+FIELD_END = "\uffff"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -67,7 +69,11 @@ def _field_value(x: Column) -> Column:
 
 def fields_of(text: Column) -> Column:
     """Field values of a cleaned line: split outside quotes, trimmed, unquoted."""
-    return F.transform(F.split(text, SPLIT_OUTSIDE_QUOTES, -1), _field_value)
+    # Between quotes, every second piece lies outside them; one pass whatever the number of quotes.
+    pieces = F.transform(
+        F.split(text, '"', -1), lambda s, i: F.when(i % 2 == 0, F.replace(s, F.lit(","), F.lit(FIELD_END))).otherwise(s)
+    )
+    return F.transform(F.split(F.array_join(pieces, '"'), FIELD_END, -1), _field_value)
 
 
 def _as_null(v: Column) -> Column:
@@ -101,18 +107,27 @@ def _typed(col: str, text: Column) -> Column:
 
 def parse_transaction_lines(lines: DataFrame) -> ParsedLines:
     """Split landed CSV lines into typed accepted order lines and quarantined lines."""
+    return sort_lines(judge_lines(lines))
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every line but headers and empty ones: typed columns, the raw ``line``, ``accepted`` and a ``reason`` if not."""
     cleaned = lines.select("file_name", "line_no", "line", clean_line("line").alias("text")).where(
         F.col("text") != ""
     )
     headers = cleaned.groupBy("file_name").agg(
-        F.min_by("text", "line_no").alias("header_text"), F.min("line_no").alias("header_line_no")
-    )
+        F.min_by("text", "line_no").alias("header_text"),
+        F.min("line_no").alias("header_line_no"),
+        # Joining on a copy of the key gives both sides an exchange of their own, which
+        # lets adaptive execution split the lines of a very large file.
+        F.max("file_name").alias("_file"),
+    ).drop("file_name")
     # Each side is split once, before the join. Every line's file has a header, so
     # a left join keeps the same rows; unlike an inner join it keeps the validity
     # filter below above the join instead of inside its per-row condition.
     headers = headers.withColumn("_header", fields_of(F.col("header_text")))
     lines_split = cleaned.withColumns({"_fields": fields_of(F.col("text")), "_quotes": _quote_count(F.col("text"))})
-    body = lines_split.join(headers, "file_name", "left")
+    body = lines_split.join(headers, F.col("file_name") == F.col("_file"), "left")
     is_header = (F.col("line_no") == F.col("header_line_no")) | (F.col("text") == F.col("header_text"))
     bound = {}
     for c in ORDER_LINE_COLUMNS:
@@ -130,19 +145,30 @@ def parse_transaction_lines(lines: DataFrame) -> ParsedLines:
         reason = reason.when(cond, F.lit(text))
     body = body.withColumn("reason", reason)
 
-    accepted = body.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", *[_typed(c, F.col(f"_t_{c}")).alias(c) for c in ORDER_LINE_COLUMNS]
+    accepted = F.col("reason").isNull()
+    typed = [F.when(accepted, _typed(c, F.col(f"_t_{c}"))).alias(c) for c in ORDER_LINE_COLUMNS]
+    return body.where(F.coalesce("reason", F.lit("")) != HEADER).select(
+        "file_name", "line_no", *typed, "line", "reason", accepted.alias("accepted")
     )
-    rejected = body.where(F.coalesce(F.col("reason"), F.lit(HEADER)) != HEADER).select(
-        "file_name", "line_no", "line", "reason"
-    )
-    counts = body.groupBy("file_name").agg(
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.coalesce(F.col("reason"), F.lit(HEADER)) != HEADER).alias("rejected"),
-    )
-    return ParsedLines(accepted, rejected, counts)
 
 
-def read_raw_transaction_csv(lines: DataFrame) -> DataFrame:
-    """The accepted, typed order lines of landed CSV files."""
-    return parse_transaction_lines(lines).accepted
+def sort_lines(judged: DataFrame) -> ParsedLines:
+    """The accepted and rejected lines among judged ones, and both counts per file."""
+    counts = judged.groupBy("file_name").agg(
+        F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
+    )
+    rejected = judged.where(~F.col("accepted")).select("file_name", "line_no", "line", "reason")
+    return ParsedLines(judged.where("accepted").select(PARSED_COLUMNS), rejected, counts)
+
+
+def load_csv_lines(lines: DataFrame, location: str) -> DataFrame:
+    """Parse landed lines once and write them under ``location``: ``parsed`` (all of them, typed if
+    accepted), ``quarantine`` (rejected, with a reason) and ``processed`` (counts per file).
+    Returns the accepted lines as written."""
+    spark = lines.sparkSession
+    parsed_path = os.path.join(location, "parsed")
+    judge_lines(lines).write.mode("overwrite").parquet(parsed_path)
+    parsed = sort_lines(spark.read.parquet(parsed_path))
+    parsed.rejected.write.mode("overwrite").parquet(os.path.join(location, "quarantine"))
+    parsed.file_counts.write.mode("overwrite").parquet(os.path.join(location, "processed"))
+    return parsed.accepted

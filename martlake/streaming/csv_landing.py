@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlake.plans.warehouse import path_exists
-from martlake.sources.csv_lines import PARSED_COLUMNS, parse_transaction_lines
+from martlake.sources.csv_lines import PARSED_COLUMNS, judge_lines, sort_lines
 from martlake.streaming.fact_stream import _start
 
 
@@ -38,11 +38,13 @@ def apply_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id:
             .distinct()
         )
         lines = lines.join(done, "file_name", "left_anti")
-    parsed = parse_transaction_lines(lines)
+    judged = judge_lines(lines).persist()  # parsed once for the three tables
+    parsed = sort_lines(judged)
     part = f"batch_id={batch_id}"
     parsed.accepted.write.mode("overwrite").parquet(os.path.join(location, "landed", part))
     parsed.rejected.write.mode("overwrite").parquet(os.path.join(location, "quarantine", part))
     parsed.file_counts.write.mode("overwrite").parquet(os.path.join(processed_path, part))
+    judged.unpersist()
 
 
 def start_csv_landing(

@@ -1,19 +1,12 @@
 """Continuously load order-line deliveries into the warehouse fact.
 
-Each micro-batch is merged into the stored fact with
-``warehouse.merge_deliveries``: the latest delivery per ``order_id`` wins,
-exact copies count once, and an incomplete latest delivery removes the order.
-The merge is idempotent - re-applying a batch finds nothing newer - so the
-at-least-once ``foreachBatch`` sink gives exactly-once results, and the
-stream's checkpoint lets a stopped job resume where it left off. Because the
-merge compares delivery times rather than arrival order, the final table is
-the same for any micro-batch sizes.
-
-``start_monthly_revenue_stream`` also republishes the monthly revenue trend
-after every micro-batch, recomputing only the order years the batch touched
-(partition-pruned reads of the fact) into a results table partitioned by
-year. The touched years are recorded per batch before the fact changes, so a
-batch replayed after a failure republishes them too.
+Each micro-batch is appended to a delivery log (``plans.delivery_log``) under its
+batch id, so a batch repeated after a failure replaces itself and the stream's
+checkpoint lets a stopped job resume where it left off.
+
+``start_monthly_revenue_stream`` also publishes the monthly revenue trend after
+every micro-batch, as a new version in its own folder. Readers take the latest
+version; one that is being written is not yet visible.
 """
 
 from __future__ import annotations
@@ -25,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlake.operators.revenue import monthly_revenue
-from martlake.plans import warehouse
+from martlake.plans import delivery_log
+from martlake.plans.warehouse import path_exists
 
 MONTHLY = "monthly_revenue"
 MONTHLY_DDL = (
     "year_month string, total_orders bigint, unique_customers bigint, total_revenue decimal(38,2), "
-    "total_profit decimal(38,2), avg_profit_margin decimal(38,2), avg_order_value decimal(38,2), order_year int"
+    "total_profit decimal(38,2), avg_profit_margin decimal(38,2), avg_order_value decimal(38,2)"
 )
-MONTHLY_COLUMNS = [c.split()[0] for c in MONTHLY_DDL.split(", ")][:-1]
 
 
 def _start(source: DataFrame, handler, checkpoint: str, available_now: bool, processing_time: str | None):
@@ -51,46 +44,28 @@ def start_fact_stream(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Merge a stream of raw deliveries into ``location``'s fact table."""
-    spark = source.sparkSession
-    warehouse.ensure_fact_state(spark, location)
+    """Merge a stream of raw deliveries into the delivery log at ``location``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        warehouse.merge_deliveries(spark, location, batch)
+        delivery_log.append_batch(location, batch, f"stream-{batch_id}")
 
     return _start(source, merge, checkpoint, available_now, processing_time)
 
 
-def publish_monthly(spark: SparkSession, location: str, years: list[int]) -> None:
-    """Recompute the monthly trend of the given order years into the results table."""
-    if not years:
-        return
-    results = warehouse.table_path(location, MONTHLY)
-    fact = warehouse.read_table(spark, location, warehouse.FACT).where(F.col("order_year").isin(years))
-    fresh = monthly_revenue(fact).withColumn("order_year", F.substring("year_month", 1, 4).cast("int"))
-    # Stage first: the results table cannot be overwritten while a plan reads it.
-    staging = os.path.join(location, "_staging", MONTHLY)
-    fresh.write.mode("overwrite").partitionBy("order_year").parquet(staging)
-    staged = spark.read.schema(MONTHLY_DDL).parquet(staging)
-    present = {r[0] for r in staged.select("order_year").distinct().collect()}
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_year")
-        .parquet(results)
-    )
-    empty = spark.createDataFrame([], MONTHLY_DDL).drop("order_year")
-    for y in years:
-        if y not in present:
-            empty.write.mode("overwrite").parquet(os.path.join(results, f"order_year={y}"))
+def publish_monthly(spark: SparkSession, location: str, version: int) -> None:
+    """Write the monthly trend of the fact as it is now."""
+    trend = monthly_revenue(delivery_log.read_fact(spark, location))
+    trend.write.mode("overwrite").parquet(os.path.join(location, MONTHLY, f"version={version}"))
 
 
 def read_monthly(spark: SparkSession, location: str) -> DataFrame:
-    """The published monthly trend."""
-    path = warehouse.table_path(location, MONTHLY)
-    if not warehouse.path_exists(spark, path):
-        return spark.createDataFrame([], MONTHLY_DDL).select(MONTHLY_COLUMNS)
-    return spark.read.schema(MONTHLY_DDL).parquet(path).select(MONTHLY_COLUMNS).orderBy("year_month")
+    """The latest published monthly trend."""
+    path = os.path.join(location, MONTHLY)
+    columns = [c.split()[0] for c in MONTHLY_DDL.split(", ")]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MONTHLY_DDL)
+    trend = spark.read.schema(f"{MONTHLY_DDL}, version bigint").parquet(path)
+    return trend.where(F.col("version") == trend.agg(F.max("version")).first()[0]).select(columns).orderBy("year_month")
 
 
 def start_monthly_revenue_stream(
@@ -100,22 +75,10 @@ def start_monthly_revenue_stream(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Merge a stream of deliveries into the fact and republish the monthly trend
-    of the touched years after every micro-batch."""
-    spark = source.sparkSession
-    warehouse.ensure_fact_state(spark, location)
-    intents = os.path.join(location, "_publish")
+    """Merge a stream of deliveries and publish the monthly trend after every micro-batch."""
 
     def merge_and_publish(batch: DataFrame, batch_id: int) -> None:
-        intent = os.path.join(intents, f"batch_id={batch_id}")
-
-        def record(years: list[int]) -> None:
-            # At most one row per calendar year.
-            spark.createDataFrame([(int(y),) for y in years], "order_year int").write.mode("overwrite").parquet(intent)
-
-        years = warehouse.merge_deliveries(spark, location, batch, before_write=record)
-        if not years and warehouse.path_exists(spark, intent):
-            years = sorted(r[0] for r in spark.read.parquet(intent).collect())
-        publish_monthly(spark, location, years)
+        delivery_log.append_batch(location, batch, f"stream-{batch_id}")
+        publish_monthly(batch.sparkSession, location, batch_id)
 
     return _start(source, merge_and_publish, checkpoint, available_now, processing_time)

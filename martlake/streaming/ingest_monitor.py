@@ -43,9 +43,11 @@ HOUR_COLUMNS = ["window_start", "rows", "deliveries", "orders", "late_rows", "re
 def delivery_keys(rows: DataFrame, late_days: int = 7) -> DataFrame:
     """One row per (hour, order_id, ingested_at) with its copies, lateness and revenue."""
     late = F.coalesce(F.datediff(F.to_date("ingested_at"), F.col("order_date")) > F.lit(late_days), F.lit(False))
-    return rows.groupBy(
-        F.date_trunc("hour", F.col("ingested_at")).cast("timestamp_ntz").alias("hour"), "order_id", "ingested_at"
-    ).agg(F.count(F.lit(1)).alias("copies"), F.max(late).alias("late"), F.max("revenue").alias("revenue"))
+    # Built from its parts, the hour never passes through the session's time zone.
+    hour = F.expr(
+        "make_timestamp_ntz(year(ingested_at), month(ingested_at), day(ingested_at), hour(ingested_at), 0, 0)"
+    )
+    return rows.groupBy(hour.alias("hour"), "order_id", "ingested_at").agg(F.count(F.lit(1)).alias("copies"), F.max(late).alias("late"), F.max("revenue").alias("revenue"))
 
 
 def hourly_from_keys(keys: DataFrame) -> DataFrame:
@@ -81,10 +83,10 @@ def apply_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id:
     hours_path = os.path.join(location, "hours")
     staging = os.path.join(location, "_staging")
     keys = delivery_keys(batch, late_days).withColumns(
-        {"batch_id": F.lit(int(batch_id)).cast("bigint"), "ingest_month": F.date_format("hour", "yyyy-MM")}
+        {"batch_id": F.lit(int(batch_id)).cast("bigint"), "ingest_month": F.substring(F.col("hour").cast("string"), 1, 7)}
     )
     (
-        keys.repartition("ingest_month")
+        keys.repartition("ingest_month", "hour")
         .sortWithinPartitions("hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -100,7 +102,7 @@ def apply_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id:
     touched = mine.select("hour").distinct()
     fresh = hourly_from_keys(
         partials.where(F.col("ingest_month").isin(months)).join(touched, "hour", "left_semi")
-    ).withColumn("ingest_month", F.date_format("window_start", "yyyy-MM"))
+    ).withColumn("ingest_month", F.substring(F.col("window_start").cast("string"), 1, 7))
     merged = fresh
     if path_exists(spark, hours_path):
         kept = (

@@ -147,3 +147,12 @@ def test_edge_lines(spark):
         ("b.csv", 4, "W10,soon,C2,P2,1,5.00,0.00,5.00,2.00,3.00,East,Corporate"),
     ]
     _compare(spark, rows)
+
+
+def test_a_line_with_very_many_quotes_parses(spark):
+    names = ",".join(ORDER_LINE_COLUMNS)
+    # An order line made up for this test, with 100,000 doubled quotes in its customer field.
+    values = {c: "1" for c in ORDER_LINE_COLUMNS} | {"order_date": "2022-01-02", "customer_id": '"a,' + '""' * 100_000 + '"'}
+    rows = [("f", 1, names), ("f", 2, ",".join(values[c] for c in ORDER_LINE_COLUMNS))]
+    parsed = parse_transaction_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    assert parsed.accepted.first().customer_id == "a," + '"' * 100_000

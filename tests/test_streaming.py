@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from conftest import duck, rows_of, sql_rows
 from martlake import schemas
 from martlake.operators import etl, revenue
-from martlake.plans import warehouse
+from martlake.plans import delivery_log
 from martlake.sources import csv_lines, streams, tables
-from martlake.streaming import csv_landing, fact_stream, ingest_monitor
+from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor
 
 
 def _new_dir():
@@ -49,7 +49,7 @@ def test_fact_stream_in_small_batches_with_a_restart(spark, tiny_dir):
     _land_in_order(tx.where(F.col("ingested_at") >= F.lit("2022-07-01").cast("timestamp_ntz")), landing, BOUNDS[3:])
     src = streams.stream_parquet(spark, landing, schemas.RAW_TRANSACTIONS, max_files_per_trigger=2)
     _run(fact_stream.start_fact_stream(src, location, checkpoint, available_now=True))
-    got = warehouse.read_table(spark, location, warehouse.FACT)
+    got = delivery_log.read_fact(spark, location)
     assert rows_of(got) == sql_rows(duck(tiny_dir), etl.BUILD_FACT_TRANSACTIONS_SQL)
 
 
@@ -62,6 +62,51 @@ def test_monthly_trend_stream_equals_batch(spark, tiny_dir):
     assert rows_of(fact_stream.read_monthly(spark, location)) == sql_rows(duck(tiny_dir), revenue.MONTHLY_REVENUE_SQL)
 
 
+def test_a_stop_between_storing_and_publishing_is_made_good(spark, tiny_dir):
+    tx = tables.read_transactions(spark, tiny_dir)
+    location = _new_dir()
+    cut = F.lit("2022-07-01").cast("timestamp_ntz")
+    delivery_log.append_batch(location, tx.where(F.col("ingested_at") < cut), "stream-0")
+    fact_stream.publish_monthly(spark, location, 0)
+    delivery_log.append_batch(location, tx.where(F.col("ingested_at") >= cut), "stream-1")  # stopped here
+    delivery_log.append_batch(location, tx.where(F.col("ingested_at") >= cut), "stream-1")  # repeated
+    fact_stream.publish_monthly(spark, location, 1)
+    assert rows_of(fact_stream.read_monthly(spark, location)) == sql_rows(duck(tiny_dir), revenue.MONTHLY_REVENUE_SQL)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_streams_do_not_depend_on_the_time_zone(spark, zone):
+    # Order lines made up for this test; the third corrects the first, the last comes too late.
+    feed = [
+        [("A", "2022-03-13", "2022-03-13 02:30:00", 10), ("B", "2022-03-13", "2022-03-13 03:10:00", 5)],
+        [("A", "2022-03-13", "2022-03-13 04:00:00", 7), ("C", "2022-03-30", "2022-03-30 12:00:00", 1)],
+        [("D", "2022-03-31", "2022-03-31 12:00:00", 2)],
+        [("E", "2022-03-01", "2022-04-01 12:00:00", 100)],
+    ]
+    landing, location = _new_dir(), _new_dir()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for rows in feed:
+            df = spark.createDataFrame(rows, "order_id string, d string, t string, r int")
+            df = df.selectExpr(
+                "order_id", "cast(d as date) as order_date", "cast(t as timestamp_ntz) as ingested_at",
+                "cast(r as decimal(18,2)) as revenue",
+            )
+            for f in schemas.RAW_TRANSACTIONS.fields:
+                if f.name not in df.columns:
+                    df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+            df.select(schemas.column_names(schemas.RAW_TRANSACTIONS)).coalesce(1).write.mode("append").parquet(landing)
+            src = streams.stream_parquet(spark, landing, schemas.RAW_TRANSACTIONS)
+            _run(daily_revenue.start_daily_revenue(src, location, f"{location}/_cp", available_now=True))
+        daily = [(str(r[0]), r[1], float(r[2])) for r in daily_revenue.read_daily_revenue(spark, location).collect()]
+        assert daily == [("2022-03-13", 2, 12.0), ("2022-03-30", 1, 1.0), ("2022-03-31", 1, 2.0)]
+        hours = ingest_monitor.ingest_hourly(spark.read.parquet(landing)).collect()
+        assert [str(r.window_start) for r in hours][:3] == ["2022-03-13 02:00:00", "2022-03-13 03:00:00", "2022-03-13 04:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_hourly_monitor_stream_equals_batch_and_replays_once(spark, tiny_dir):
     tx = tables.read_transactions(spark, tiny_dir)
     landing, location = _new_dir(), _new_dir()
@@ -96,7 +141,7 @@ def test_csv_landing_processes_each_file_once(spark, sf_dir):
     again.coalesce(1).write.mode("append").parquet(landing)
     src = streams.stream_parquet(spark, landing, schemas.CSV_LINES)
     _run(csv_landing.start_csv_landing(src, location, checkpoint, available_now=True))
-    expected = rows_of(csv_lines.read_raw_transaction_csv(lines))
+    expected = rows_of(csv_lines.parse_transaction_lines(lines).accepted)
     assert rows_of(csv_landing.read_landed(spark, location)) == expected
     processed = csv_landing.read_processed(spark, location)
     assert processed.count() == processed.select("file_name").distinct().count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import duck, rows_of, sql_rows
 from martlake import schemas
 from martlake.operators import etl
-from martlake.plans import warehouse
+from martlake.plans import delivery_log, folder_queries, warehouse
 from martlake.sources import csv_export, tables
 from martlake.sources.tables import MissingColumnsError
 
@@ -100,27 +100,69 @@ def test_merges_in_any_split_equal_the_full_build(spark, tiny_dir, cutoffs):
     location = _new_dir()
     bounds = [F.lit(c).cast("timestamp_ntz") for c in cutoffs]
     first = tx.where(F.col("ingested_at") < bounds[0])
-    warehouse.write_fact_state(etl.build_fact_transactions(first), etl.build_fact_transactions(first).limit(0)
-                               .select("order_id", "ingested_at", F.lit("").alias("reason")), location)
+    delivery_log.append_batch(location, first)
     for lo, hi in zip(bounds, bounds[1:] + [None]):
         batch = tx.where(F.col("ingested_at") >= lo)
         if hi is not None:
             batch = batch.where(F.col("ingested_at") < hi)
-        merged = warehouse.upsert_fact_transactions(spark, location, batch)
+        delivery_log.append_batch(location, batch)
     expected = sql_rows(duck(tiny_dir), etl.BUILD_FACT_TRANSACTIONS_SQL)
-    assert rows_of(merged) == expected
+    assert rows_of(delivery_log.read_fact(spark, location)) == expected
     # Merging the last batch again changes nothing.
-    again = warehouse.upsert_fact_transactions(spark, location, tx.where(F.col("ingested_at") >= bounds[-1]))
-    assert rows_of(again) == expected
+    delivery_log.append_batch(location, tx.where(F.col("ingested_at") >= bounds[-1]))
+    assert rows_of(delivery_log.read_fact(spark, location)) == expected
+    compacted = _new_dir()
+    delivery_log.compact(spark, location, compacted)
+    assert rows_of(delivery_log.read_fact(spark, compacted)) == expected
 
 
-def test_merge_ignores_older_deliveries_of_removed_orders(spark, tiny_dir):
+def test_merge_only_adds_files_and_ignores_older_deliveries(spark, tiny_dir):
     tx = tables.read_transactions(spark, tiny_dir)
     location = _new_dir()
-    warehouse.load_then_merge(spark, tx, location, "2023-01-01 00:00:00")
-    # Replaying the whole feed, older deliveries included, leaves the fact as it is.
-    merged = warehouse.upsert_fact_transactions(spark, location, tx)
-    assert rows_of(merged) == sql_rows(duck(tiny_dir), etl.BUILD_FACT_TRANSACTIONS_SQL)
+    newest = F.lit("2023-01-01").cast("timestamp_ntz")
+    delivery_log.append_batch(location, tx.where(F.col("ingested_at") >= newest), "a")
+    before = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(location) for f in names}
+    delivery_log.append_batch(location, tx, "b")
+    after = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(location) for f in names if "batch=a" in d}
+    assert after == {f: before[f] for f in after} and after
+    assert rows_of(delivery_log.read_fact(spark, location)) == sql_rows(duck(tiny_dir), etl.BUILD_FACT_TRANSACTIONS_SQL)
+
+
+def test_creating_a_warehouse_clears_the_earlier_location(spark, tiny_dir):
+    raw = {n: tables.read_table(spark, tiny_dir, n) for n in schemas.RAW_TABLES}
+    first, second = _new_dir(), _new_dir()
+    warehouse.refresh_warehouse(spark, tiny_dir, first, False).collect()
+    warehouse.create_warehouse(spark, raw, second)
+    assert spark.read.schema(schemas.DIM_PRODUCTS).parquet(os.path.join(first, "dim_products")).count() == 0
+    assert not [d for d in os.listdir(os.path.join(first, "fact_transactions")) if d.startswith("order_year=")]
+
+
+def test_null_tokens_in_csv_input_are_missing_values(spark, tiny_dir):
+    raw, location = _new_dir(), _new_dir()
+    made = {n: tables.read_table(spark, tiny_dir, n) for n in schemas.RAW_TABLES}
+    region = F.when(F.year("order_date") == 2022, "NA").otherwise(F.col("region"))
+    made["retail_transactions"] = made["retail_transactions"].withColumn("region", region)
+    csv_export.write_raw_csv(made, raw)
+    warehouse.refresh_warehouse(spark, raw, location).collect()
+    fact = warehouse.read_table(spark, location, "fact_transactions")
+    assert fact.where("order_year = 2022").count() == 0 < fact.count()
+
+
+def test_jobs_write_what_they_return(spark, tiny_dir):
+    expected = sql_rows(duck(tiny_dir), etl.BUILD_FACT_TRANSACTIONS_SQL)
+    fact = folder_queries.build_fact_transactions(spark, tiny_dir)
+    assert rows_of(fact) == expected and "order_year=2022" in " ".join(fact.inputFiles())
+    assert folder_queries.generate_transactions(spark, tiny_dir).count() == 50_000
+    counts = {r.table_name: r.row_count for r in folder_queries.generate_raw_tables(spark, tiny_dir).collect()}
+    orders = tables.read_transactions(spark, tiny_dir).select("order_id").distinct().count()
+    assert set(counts) == {"customers", "products", "transactions"} and counts["transactions"] == orders
+    loaded = {r.table_name: r.row_count for r in folder_queries.refresh_warehouse(spark, _new_dir()).collect()}
+    assert loaded["fact_transactions"] == 50_000
+
+
+def test_entry_jobs(spark, tiny_dir):
+    assert folder_queries.run_all_analyses(spark, tiny_dir).count() == 12
+    assert folder_queries.dashboard_refresh(spark, tiny_dir).count() > 0
 
 
 def test_csv_export_round_trips(spark, tiny_dir):
