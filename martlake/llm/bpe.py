@@ -22,15 +22,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm.common import arrow_schema, map_rows, table
+from martlake.llm.common import arrow_schema, map_rows, parts_of, table
 
 #: The split pattern that belongs to the rank files: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Texts are encoded together up to about this many characters, which bounds a task's memory.
-TOGETHER_CHARS = 8_000_000
 #: A task forgets its encoded pieces before a batch when it has more than this many.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 200_000
 
 
 class RankQueue:
@@ -199,11 +197,9 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(lines.value)
-        for batch in batches:
-            rows = max(1, batch.num_rows * TOGETHER_CHARS // max(batch.nbytes, TOGETHER_CHARS))
-            for part in (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)):
-                ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], schema=arrow_schema(schema))
+        for part in (part for batch in batches for part in parts_of(batch)):
+            ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], schema=arrow_schema(schema))
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 

@@ -40,6 +40,12 @@ def arrow_schema(schema: str) -> pa.Schema:
     return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (field.split(" ") for field in schema.split(", "))])
 
 
+def parts_of(batch: pa.RecordBatch, most_bytes: int = 6_000_000) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about this size, which bounds what a task holds as Python values."""
+    rows = max(1, batch.num_rows * most_bytes // max(batch.nbytes, most_bytes))
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def map_rows(rows: DataFrame, schema: str, start: Callable[[], Callable[..., Iterable[tuple]]]) -> DataFrame:
     """Turn each row into any number of rows of ``schema``, in Python, without a shuffle.
 
@@ -50,7 +56,7 @@ def map_rows(rows: DataFrame, schema: str, start: Callable[[], Callable[..., Ite
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole)):
             made = [row for values in zip(*(c.to_pylist() for c in batch.columns)) for row in function(*values)]
             if made:
                 columns = zip(*made)
@@ -73,7 +79,7 @@ def rewrite_texts(docs: DataFrame, start: Callable[[], Callable[[bytes | None],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole)):
             at = batch.schema.get_field_index("text")
             old = batch.column(at).cast(pa.binary()).to_pylist()
             new = [function(text) for text in old]
