@@ -83,13 +83,14 @@ class BytePairEncoder:
         self.split = regex.compile(pattern).findall
         self.size = max(self.ranks.values(), default=0) + 1
         self.byte_ids = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
-        halves = [
+        halves = (
             (self.ranks[token[:i]] * self.size + self.ranks[token[i:]], rank, self.ranks[token[:i]], self.ranks[token[i:]])
             for token, rank in self.ranks.items()
             for i in range(1, len(token))
             if token[:i] in self.ranks and token[i:] in self.ranks
-        ]
-        table = np.array(sorted(halves), np.int64).reshape(-1, 4)
+        )
+        table = np.fromiter(halves, np.dtype((np.int64, 4)))
+        table = table[np.argsort(table[:, 0])]
         self.pair_keys = np.append(table[:, 0], np.iinfo(np.int64).max)
         self.pair_ranks = np.append(table[:, 1], -1).astype(np.int32)
         # Tokens that can join a neighbour at a lower rank than their own: that merge goes before others of their rank.
