@@ -34,7 +34,7 @@ ROUNDS = 8
 #: What may be personal data. Each part starts at a place where no longer value goes on, and repeats a bounded number of times.
 CANDIDATE = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-    r"|(?<![0-9.,-])(?:"
+    r"|(?<![0-9])(?<![0-9][.,-])(?:"
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"|[0-9]{3}-[0-9]{2}-[0-9]{4}"
     r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"

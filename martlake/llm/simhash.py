@@ -204,11 +204,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest ``doc_id`` stays.
 
-    Rows without a ``doc_id`` cannot be told apart and stay.
+    Rows that share a ``doc_id`` are one document: they stay or go together, and go
+    only if each of them has a near-duplicate under a smaller id. Rows without a
+    ``doc_id`` cannot be told apart and stay.
     """
-    found = near_duplicates(docs, shingle_words, distance)
-    extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(extra, docs["doc_id"] == extra["_copy"], "left_anti")
+    found = near_duplicates(docs, shingle_words, distance).where("doc_id is not null")
+    copies = found.groupBy(F.col("doc_id").alias("_copy")).agg(F.bool_and(F.expr("doc_id <> component_id")).alias("_extra"))
+    return docs.join(copies.where("_extra").select("_copy"), F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
