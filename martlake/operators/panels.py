@@ -102,8 +102,13 @@ def kpi_by_year_region(fact: DataFrame) -> DataFrame:
     expanded into the four grouping sets; distinct customers per set are the
     distinct customers of those reduced rows. The all/all row is always present.
     """
-    per = fact.groupBy("order_year", "region", "customer_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
+    lines = fact.select("order_year", "region", "customer_id", "revenue", "profit", F.lit(1).alias("line"))
+    # Grouping sets over an empty input yield no rows; a row that counts nothing keeps the all/all card.
+    nothing = fact.sparkSession.range(1).select(
+        *(F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in lines.columns[:-1]), F.lit(0).alias("line")
+    )
+    per = lines.union(nothing).groupBy("order_year", "region", "customer_id").agg(
+        F.sum("line").alias("lines"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
     )
     sets = per.groupingSets(
         [["order_year", "region"], ["order_year"], ["region"], []], "order_year", "region"
@@ -112,22 +117,14 @@ def kpi_by_year_region(fact: DataFrame) -> DataFrame:
         money_sum("profit").alias("total_profit"),
         F.sum("lines").alias("orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
+        F.grouping_id().alias("_all"),
     )
-    # Grouping sets over an empty input yield no rows; the all/all card must still exist.
-    empty_total = per.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0).select(
-        F.lit(None).cast("int").alias("order_year"),
-        F.lit(None).cast("string").alias("region"),
-        F.lit(None).cast("decimal(38,2)").alias("total_revenue"),
-        F.lit(None).cast("decimal(38,2)").alias("total_profit"),
-        F.lit(0).cast("bigint").alias("orders"),
-        F.lit(0).cast("bigint").alias("unique_customers"),
-    )
-    out = sets.unionByName(empty_total).select(
+    out = sets.where("orders > 0 or _all = 3").select(
         "order_year",
         "region",
         F.coalesce("total_revenue", F.lit(0).cast("decimal(38,2)")).alias("total_revenue"),
         F.coalesce("total_profit", F.lit(0).cast("decimal(38,2)")).alias("total_profit"),
-        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        "orders",
         "unique_customers",
         rounded_ratio("total_revenue", "orders", 2, HALF_EVEN).alias("avg_order_value"),
     )

@@ -321,11 +321,10 @@ def correction_impact(transactions: DataFrame) -> DataFrame:
     # Versions ordered by arrival; copies share their arrival time and values.
     version = F.struct("ingested_at", "revenue", "order_date")
     per_order = transactions.groupBy("order_id").agg(
-        F.count_distinct("ingested_at").alias("_versions"),
         F.min(version).alias("_first"),
         F.max(version).alias("_latest"),
     )
-    corrected = per_order.where(F.col("_versions") > 1)
+    corrected = per_order.where("_first.ingested_at < _latest.ingested_at")
     g = corrected.groupBy(F.date_format("_latest.order_date", "yyyy-MM").alias("year_month")).agg(
         F.count(F.lit(1)).alias("corrected_orders"),
         F.sum("_first.revenue").cast("decimal(38,2)").alias("first_revenue"),
