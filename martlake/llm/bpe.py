@@ -13,6 +13,7 @@ pieces are independent, and a bucket is merged with a few array operations.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -20,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martlake.llm.common import arrow_schema, map_rows, parts_of, table
 
@@ -217,14 +217,31 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
 
 
 def token_table(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Per document ``n_tokens``, ``ids`` and digests of the ids and of the text decoded from them."""
-    return decode_ids(encode_texts(docs, rank_file), rank_file).select(
-        "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
-    )
+    """Per document ``n_tokens``, ``ids`` and digests of the ids and of the bytes decoded from them.
+
+    Texts are encoded and decoded in one pass, so each task needs one Python worker and texts are not sent back.
+    Null and empty texts have no ids.
+    """
+    lines = _rank_lines(docs.sparkSession, rank_file)
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids binary"
+    kinds = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = BytePairEncoder(lines.value)
+        token = {rank: token for token, rank in encoder.ranks.items()}.__getitem__
+        for part in (part for batch in batches for part in parts_of(batch)):
+            ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
+            decoded = (b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in ids)
+            columns = (
+                part.column(0),
+                [len(x) // 4 for x in ids],
+                [hashlib.sha256(x).hexdigest() for x in ids],
+                [hashlib.sha256(x).hexdigest() for x in decoded],
+                ids,
+            )
+            yield pa.RecordBatch.from_arrays([pa.array(c, k.type) for c, k in zip(columns, kinds)], schema=kinds)
+
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def default_rank_file() -> str:
