@@ -1,6 +1,10 @@
 """Grade how toxic documents are with a cumulative-link ordinal regression.
 
-The model has one weight for each telling word, shared by all grades, and one
+Every word gets evidence: the log odds of meeting it in toxic text, less those of
+any word. They are estimated for its beginning first and then for longer and longer
+ones up to the whole word, each drawn towards the one before, so that rare and
+unseen forms have the evidence of their stem. Words are counted in bands of
+evidence. The regression has one weight for each band, shared by all grades, and one
 threshold between each grade and the next: the odds that a document is worse than
 grade k are those of its summed weights less threshold k. The result is the
 expected grade, 0 for clean text.
@@ -8,6 +12,7 @@ expected grade, 0 for clean text.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -18,22 +23,41 @@ from martlake.llm.common import labelled_sample, map_rows, plain_words, rewrite_
 
 #: The most labelled documents that a model is fitted on; half of them toxic.
 SAMPLE_ROWS = 4000
-#: A word is a feature if a chi-square test of its share in toxic and clean documents exceeds this.
-LEAST_CHI_SQUARE = 40.0
+#: Lengths in bytes of the beginnings that forms of a word can share.
+STEM_BYTES = (3, 4, 5, 6)
+#: The evidence of a shorter beginning counts as much as this many places of a longer one.
+PRIOR_PLACES = 10.0
+#: Where the bands of evidence start; words below the first tell nothing.
+BANDS = (2.0, 3.0, 4.0)
+#: Sums over a text are divided by its number of different words to this power, as long texts hold more words of any band.
+LENGTH_POWER = 0.25
 #: Documents with at least this expected grade are rejected.
 REJECT_FROM = 0.5
 
 
+def stems(word: bytes) -> list[bytes]:
+    """The beginnings of a word, shortest first, and the whole word, marked by a space at its end."""
+    return [*(word[:n] for n in STEM_BYTES if n < len(word)), word + b" "]
+
+
 @dataclass
 class SeverityModel:
-    """Word weights and ascending thresholds of the ordinal regression."""
+    """Weights of stems, each for all words without a longer known stem, and ascending thresholds."""
 
     weights: dict[bytes, float]
     thresholds: list[float]
 
+    def weight(self, word: bytes) -> float:
+        """The weight of a word's longest known stem, or 0."""
+        for stem in reversed(stems(word)):
+            if stem in self.weights:
+                return self.weights[stem]
+        return 0.0
+
     def severity(self, text: bytes | None) -> float:
         """The expected grade of a text."""
-        score = sum(self.weights[w] for w in self.weights.keys() & set(plain_words(text)))
+        words = set(plain_words(text))
+        score = math.fsum(map(self.weight, words)) / max(len(words), 1) ** LENGTH_POWER
         return float(sum(1 / (1 + np.exp(np.clip(t - score, -50, 50))) for t in self.thresholds))
 
 
@@ -46,23 +70,45 @@ def word_places(text: bytes | None) -> list[bytes]:
     return list(first.values())
 
 
-def telling_words(places: list[list[bytes]], toxic: np.ndarray, least_chi_square: float = LEAST_CHI_SQUARE) -> list[bytes]:
-    """The words whose share of toxic documents differs clearly from that of clean ones.
+class StemCounts:
+    """How often the stems of words stand in toxic and in clean documents.
 
     A word between the same neighbours counts once, so copies of a document do not add weight to its rare words.
     """
-    bad, good = (
-        Counter(p.split(b" ", 1)[0] for p in {p for found, t in zip(places, toxic) if t == side for p in found})
-        for side in (True, False)
-    )
-    n_bad, n_good = int(toxic.sum()), int((~toxic).sum())
-    telling = []
-    for word in bad.keys() | good.keys():
-        a, b = bad[word], good[word]
-        spread = (a + b) * (n_bad + n_good - a - b) * n_bad * n_good
-        if spread and (a * n_good - b * n_bad) ** 2 * (n_bad + n_good) / spread > least_chi_square:
-            telling.append(word)
-    return sorted(telling)
+
+    def __init__(self, places: list[list[bytes]], toxic: np.ndarray) -> None:
+        sides = [
+            Counter(p.split(b" ", 1)[0] for p in {p for found, t in zip(places, toxic) if t == side for p in found})
+            for side in (False, True)
+        ]
+        self.row = {word: i for i, word in enumerate(sorted(sides[0].keys() | sides[1].keys()))}
+        number: dict[bytes, int] = {}
+        # The stems of each word by number; 0 fills the rows of short words and is never counted.
+        self.path = np.zeros((len(self.row), len(STEM_BYTES) + 1), np.int64)
+        for word, i in self.row.items():
+            for level, stem in enumerate(stems(word)):
+                self.path[i, level] = number.setdefault(stem, len(number) + 1)
+        self.seen = np.zeros((2, len(number) + 1))
+        for side, words in enumerate(sides):
+            times = np.array([words[word] for word in self.row], float)
+            for level in self.path.T:
+                self.seen[side] += np.bincount(level, times, len(number) + 1)
+        self.seen[:, 0] = 0
+        self.share = sum(sides[1].values()) / sum(sum(words.values()) for words in sides)
+
+    def bands(self, path: np.ndarray, own_side: int | None = None) -> np.ndarray:
+        """The band, from 0 for none, of each stem of some words; as seen outside their own document, if its side is given."""
+        seen = self.seen[:, path]
+        if own_side is not None:
+            _, places, times = np.unique(path, return_inverse=True, return_counts=True)
+            seen[own_side] = np.maximum(seen[own_side] - times[places].reshape(path.shape), 0)
+        share, found = np.full(len(path), self.share), np.zeros(path.shape, np.int64)
+        for level in range(path.shape[1]):
+            clean, bad = seen[:, :, level]
+            share = (bad + PRIOR_PLACES * share) / (clean + bad + PRIOR_PLACES)
+            evidence = np.log(share / (1 - share)) - np.log(self.share / (1 - self.share))
+            found[:, level] = np.searchsorted(BANDS, evidence)
+        return found
 
 
 def fit_grades(features: np.ndarray, grades: np.ndarray, steps: int = 800, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
@@ -96,9 +142,9 @@ def fit_grades(features: np.ndarray, grades: np.ndarray, steps: int = 800, ridge
 def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> SeverityModel:
     """Fit the model on at most ``rows`` documents that ``labels`` marks as toxic (1) or not (0).
 
-    Toxic documents are grade 1, or grade 2 if they hold more telling words of
-    abuse than the median toxic document. Without documents of both labels the
-    model finds every text clean.
+    Toxic documents are grade 1, or grade 2 if they hold more telling words than the
+    median toxic document. A document's words are judged by the other documents.
+    Without words in documents of both labels the model finds every text clean.
     """
 
     def start():
@@ -106,17 +152,24 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
 
     sample = map_rows(labelled_sample(docs, labels, "toxic", rows), "label long, places array<binary>", start).toArrow()
     toxic = np.array(sample.column("label").to_pylist(), bool)
-    if toxic.all() or not toxic.any():
-        return SeverityModel({}, [50.0])
     places = sample.column("places").to_pylist()
-    telling = telling_words(places, toxic)
-    words = [{p.split(b" ", 1)[0] for p in found} for found in places]
-    features = np.array([[w in found for w in telling] for found in words], float).reshape(len(words), len(telling))
-    abuse = features[toxic].mean(axis=0) > features[~toxic].mean(axis=0) * 3
-    amount = features[:, abuse].sum(axis=1)
+    if not all(any(found for found, t in zip(places, toxic) if t == side) for side in (True, False)):
+        return SeverityModel({}, [50.0])
+    stem_counts = StemCounts(places, toxic)
+    telling = np.zeros((len(places), len(BANDS)))
+    for i, found in enumerate(places):
+        path = stem_counts.path[[stem_counts.row[p.split(b" ", 1)[0]] for p in found]] if found else stem_counts.path[:0]
+        telling[i] = np.bincount(stem_counts.bands(path, int(toxic[i]))[:, -1], minlength=len(BANDS) + 1)[1:]
+    amount = telling.sum(axis=1)
     grades = toxic.astype(int) + (toxic & (amount > np.median(amount[toxic])))
-    weights, thresholds = fit_grades(features, grades)
-    return SeverityModel(dict(zip(telling, weights.tolist())), thresholds.tolist())
+    sizes = np.array([max(len(found), 1) for found in places])
+    by_band, thresholds = fit_grades(telling / sizes[:, None] ** LENGTH_POWER, grades)
+    bands = stem_counts.bands(stem_counts.path)
+    shorter = np.concatenate([np.zeros((len(bands), 1), np.int64), bands[:, :-1]], axis=1)
+    words, by_band = list(stem_counts.row), [0.0, *by_band.tolist()]
+    # A stem in the band of the next shorter one needs no weight of its own.
+    weights = {stems(words[i])[level]: by_band[bands[i, level]] for i, level in np.argwhere(bands != shorter).tolist()}
+    return SeverityModel(weights, thresholds.tolist())
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = REJECT_FROM) -> DataFrame:
