@@ -32,17 +32,19 @@ KEY_SETTING = "spark.martlake.pseudonymKey"
 ROUNDS = 8
 
 #: What may be personal data. Each part starts at a place where no longer value goes on, and repeats a bounded number of times.
+#: A value goes on at a digit, or at a sign of its own format with a digit behind it; a comma always ends it.
 CANDIDATE = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-    r"|(?<![0-9])(?<![0-9][.,-])(?:"
+    r"|(?<![0-9])(?:"
+    r"(?<![0-9]-)(?:"
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"|[0-9]{3}-[0-9]{2}-[0-9]{4}"
-    r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
-    r"|[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
     r"|[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}"
-    r"|(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-    r"|[0-9]{13,19}"
-    r")(?![0-9]|[.,-][0-9])"
+    r")(?!-[0-9])"
+    r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+    r"|(?<![0-9]\.)(?:[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}|[0-9]{13,19})(?!\.[0-9])"
+    r"|(?<![0-9][.-])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![.-][0-9])"
+    r")(?![0-9])"
 )
 
 
