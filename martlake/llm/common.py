@@ -70,19 +70,23 @@ def text_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     return docs.select(F.col(key), F.col(text).cast("binary").alias(text))
 
 
-def rewrite_texts(docs: DataFrame, start: Callable[[], Callable[[bytes | None], tuple[bool, bytes | None]]]) -> DataFrame:
+def rewrite_texts(docs: DataFrame, start: Callable[[], Callable[..., tuple[bool, bytes | None]]], beside: str | None = None) -> DataFrame:
     """The documents, in all their own columns, that a function of the text keeps, with the text it returns.
 
     ``start`` runs once per task and returns the function. ``n_chars`` follows a
-    changed text, if the documents have that column.
+    changed text, if the documents have that column. The function also gets the value of
+    the column ``beside``, if one is named; that column is left out of the result.
     """
+    kept = [c for c in docs.columns if c != beside]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
         for batch in (part for whole in batches for part in parts_of(whole)):
+            more = [batch.column(beside).to_pylist()] if beside else []
+            batch = batch.select(kept)
             at = batch.schema.get_field_index("text")
             old = batch.column(at).cast(pa.binary()).to_pylist()
-            new = [function(text) for text in old]
+            new = [function(*values) for values in zip(old, *more)]
             texts = [text for _, text in new]
             if texts != old:
                 column = pa.array(texts, pa.binary()).cast(batch.schema.field(at).type)
@@ -97,7 +101,7 @@ def rewrite_texts(docs: DataFrame, start: Callable[[], Callable[[bytes | None],
                     batch = batch.set_column(size, field, pa.array(sizes, field.type))
             yield batch.filter(pa.array([keep for keep, _ in new], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, docs.select(kept).schema)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

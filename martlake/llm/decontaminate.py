@@ -10,6 +10,7 @@ from the text; documents that consist mostly of them are dropped.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,6 +133,17 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> list[list[tuple[str | None,
     return [[(r[0], bytes(r[1])) for r in items.where(part == i).collect()] for i in range(parts)]
 
 
+def merge_stretches(found: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches in order, those that touch or overlap as one."""
+    stretches: list[tuple[int, int]] = []
+    for first, last in sorted(found):
+        if stretches and first <= stretches[-1][1]:
+            stretches[-1] = stretches[-1][0], max(stretches[-1][1], last)
+        else:
+            stretches.append((first, last))
+    return stretches
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES) -> DataFrame:
     """Per document its word count and the benchmark passages in it.
 
@@ -167,12 +179,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
     def merged():
         def one(doc_id, n_words, starts, ends, items):
-            stretches: list[list[int]] = []
-            for first, last in sorted(zip(starts, ends)):
-                if stretches and first <= stretches[-1][1]:
-                    stretches[-1][1] = max(stretches[-1][1], last)
-                else:
-                    stretches.append([first, last])
+            stretches = merge_stretches(zip(starts, ends))
             yield doc_id, n_words, [s for s, _ in stretches], [e for _, e in stretches], items
 
         return one
@@ -216,26 +223,47 @@ def remove_passages(
     Hit stretches are cut from the text and ``n_chars`` follows, if there is such a
     column; documents with more than the share ``most_hit`` of their words hit are
     dropped. Documents without a hit, null and empty texts included, are returned as
-    they are. The parts of a large benchmark are cut one after the other.
+    they are. A large benchmark is searched in parts, each in the original texts, and
+    what all parts have found is judged and cut at once.
     """
-    for part in _parts(benchmark, part_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(part)
 
-        def start(shared=shared):
+    def cut(text: bytes | None, n_words: int, stretches: list[tuple[int, int]]) -> tuple[bool, bytes | None]:
+        if not stretches:
+            return True, text
+        return sum(end - start for start, end in stretches) <= most_hit * n_words, cut_words(text, stretches)
+
+    context, parts = docs.sparkSession.sparkContext, _parts(benchmark, part_bytes)
+    if len(parts) == 1:
+        shared = context.broadcast(parts[0])
+
+        def start():
             automaton = PassageAutomaton(shared.value, window)
 
             def one(text):
                 words = plain_words(text)
-                stretches, _ = automaton.scan(words)
-                if not stretches:
-                    return True, text
-                hit = sum(end - start for start, end in stretches)
-                return hit <= most_hit * len(words), cut_words(text, stretches)
+                return cut(text, len(words), automaton.scan(words)[0])
 
             return one
 
-        docs = rewrite_texts(docs, start)
-    return docs
+        return rewrite_texts(docs, start)
+
+    # Equal texts have equal passages, so a digest of the text joins them back, whatever the ids are.
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    texts = docs.select(digest.alias("digest"), F.col("text").cast("binary").alias("text"))
+    found = None
+    for part in parts:
+
+        def search(shared=context.broadcast(part)):
+            automaton = PassageAutomaton(shared.value, window)
+            return lambda digest, text: [(digest, start, end) for start, end in automaton.scan(plain_words(text))[0]]
+
+        hits = map_rows(texts, "digest string, start long, end long", search)
+        found = hits if found is None else found.union(hits)
+    found = found.distinct().groupBy("digest").agg(F.collect_list(F.array("start", "end")).alias("_passages"))
+    joined = docs.join(found, digest == F.col("digest"), "left").select(*(docs[c] for c in docs.columns), "_passages")
+    return rewrite_texts(
+        joined, lambda: lambda text, passages: cut(text, len(plain_words(text)), merge_stretches(passages or ())), "_passages"
+    )
 
 
 def corpus_contamination(spark: SparkSession, folder: str) -> DataFrame:
