@@ -146,7 +146,9 @@ def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         company[:-1] |= mates
         company |= piece[place] > 0
         chosen = place[company & ~done[place]]
-        repeated = np.flatnonzero(~first)
+        # A row that was delivered twice is no repeat of itself.
+        earliest = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+        repeated = np.flatnonzero((doc_id != doc_id[earliest]) | (span != span[earliest]))
         take = np.concatenate([repeated, chosen])
         if take.size:
             same = np.arange(take.size) < repeated.size
