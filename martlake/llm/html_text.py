@@ -25,6 +25,8 @@ NO_TEXT = frozenset(
     "aside button canvas datalist dialog footer form head header iframe input menu nav noscript object option "
     "script select style svg template textarea title".split()
 )
+#: Elements that can stand in a page's head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Elements that do not break a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -71,6 +73,8 @@ class PageTree(HTMLParser):
         self.nodes = [self.root]
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.at.tag == "head" and tag not in IN_HEAD:
+            self._end_head()
         if tag in ENDS_PARAGRAPH:
             self._close({"p"})
         elif tag in SAME_KIND:
@@ -94,8 +98,17 @@ class PageTree(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data):
+        if self.at.tag == "head" and data.strip():
+            self._end_head()
         self.at.parts.append(data)
 
+    def _end_head(self) -> None:
+        """End an open head, whose end tag can be left out."""
+        node = self.at
+        while node.parent and node.tag != "head":
+            node = node.parent
+        self.at = node.parent or self.at
+
     def _close(self, tags: set[str]) -> None:
         """End the nearest open element among ``tags``, unless another holder lies between."""
         node = self.at
