@@ -35,12 +35,14 @@ INLINE = frozenset(
 #: Elements that hold one article; these and the page's frame are never left out for their names.
 ARTICLE = frozenset("article main".split())
 FRAME = ARTICLE | {"html", "body"}
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Classes, ids and roles that mark an element as no part of the article, unless it holds an article or most of the text.
 NOT_ARTICLE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies consent disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
     "notice popup promo promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "widget ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu "
+    "main-nav nav-menu newsletter-signup related-articles related-posts share-buttons site-footer site-header site-nav "
+    "social-links".split()
 )
 #: Start tags that end an open paragraph, and items that end an open item of their kind.
 ENDS_PARAGRAPH = frozenset(
@@ -55,10 +57,12 @@ UNFINISHED = re.compile(r"<(?:!--(?:(?!-->).)*|[A-Za-z/!?][^<>]*)\Z", re.DOTALL)
 class Node:
     """An element: its children and texts in order, and totals over its subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "holds", "own", "size", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, named: bool = False) -> None:
+        self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
+        self.holds = tag in ARTICLE
+        self.own = self.size = 0
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -81,10 +85,10 @@ class PageTree(HTMLParser):
             self._close(SAME_KIND[tag])
         if tag == "html" or tag == "body":
             return
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        dropped = tag in NO_TEXT or hidden or tag not in FRAME and not NOT_ARTICLE.isdisjoint(re.split(r"[^a-z]+", names))
-        node = Node(tag, self.at, self.at.dropped or dropped)
+        named = tag not in FRAME and not NOT_ARTICLE.isdisjoint(names)
+        node = Node(tag, self.at, self.at.dropped or tag in NO_TEXT or hidden, named)
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -120,12 +124,25 @@ class PageTree(HTMLParser):
             self.at = node.parent
 
 
+def leave_out_named(nodes: list[Node]) -> None:
+    """Leave out the elements named as no part of the article, but none that holds an article or most of the page's text."""
+    for node in reversed(nodes):  # children come after their parents
+        if not node.dropped:
+            node.own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+            node.size += node.own
+            if up := node.parent:
+                up.size += node.size
+                up.holds |= node.holds
+    for node in nodes:
+        if node.parent and node.parent.dropped or node.named and not node.holds and 2 * node.size <= nodes[0].size:
+            node.dropped = True
+
+
 def weigh(nodes: list[Node]) -> None:
     """Set the composite text density of every node that is not left out, and the sums over its children."""
     kept = [n for n in nodes if not n.dropped]
     for node in reversed(kept):  # children come after their parents
-        own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
-        node.chars += own
+        node.chars += node.own
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if up := node.parent:
@@ -201,6 +218,7 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(UNFINISHED.sub("", html or ""))
     tree.close()
+    leave_out_named(tree.nodes)
     weigh(tree.nodes)
     return "\n".join(blocks(tree.root, main_nodes(tree.nodes)))
 
