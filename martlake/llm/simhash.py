@@ -193,9 +193,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
         return one
 
     prints = cut_lineage(map_rows(text_bytes(docs), "doc_id long, bits long", start))
-    nodes = cut_lineage(prints.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("node")))
+    nodes = cut_lineage(
+        prints.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("least")).withColumn("node", F.col("bits"))
+    )
     groups = connected_components(fingerprint_links(nodes, distance))
-    named = nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    placed = nodes.join(groups, "node", "left").select("bits", "least", F.coalesce("component", "node").alias("component"))
+    named = placed.join(placed.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("bits", "component_id")
     return prints.join(named, "bits", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
