@@ -104,6 +104,13 @@ def rewrite_texts(docs: DataFrame, start: Callable[[], Callable[..., tuple[bool,
     return docs.mapInArrow(run, docs.select(kept).schema)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name that begins no column of ``rows``, for a column added on the way."""
+    while any(c.lower().startswith(name.lower()) for c in rows.columns):
+        name = f"_{name}"
+    return name
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
