@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake import schemas
-from martlake.operators import approx, clv, cohorts, etl, generate, panels, quality, revenue
-from martlake.plans import delivery_log, jobs, warehouse
+from martlake.operators import affinity, approx, clv, cohorts, etl, generate, key_checks, panels, quality, revenue, rfm
+from martlake.plans import delivery_log, jobs, landed_orders, warehouse
 from martlake.session import work_folder
 from martlake.sources import csv_export, csv_lines, streams, tables
 from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor
@@ -492,3 +492,30 @@ def customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_moves(spark: SparkSession, folder: str) -> DataFrame:
     return quality.region_moves(_fact(spark, folder))
+
+
+# ---- marketing ----
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.product_affinity(_fact(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.rfm_scores(_fact(spark, folder))
+
+
+# ---- further loads and their checks ----
+
+
+def load_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact of the feed and the landed CSV files, and return it."""
+    lines, feed = tables.read_csv_lines(spark, folder), tables.read_transactions(spark, folder)
+    return landed_orders.load_landed_orders(spark, lines, feed, work_folder(spark, "landed-orders"))
+
+
+def check_warehouse_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse and check its declared keys."""
+    location = work_folder(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, folder, location, generate_if_missing=False)
+    return key_checks.check_keys(warehouse.read_warehouse(spark, location))

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -62,6 +62,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows as written to the shared checkpoint folder, for results that several jobs read."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``purpose``."""
     root = checkpoint_root(spark)

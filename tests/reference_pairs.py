@@ -1,6 +1,6 @@
 """Pairs of (Spark query over a folder, reference SQL over the same tables)."""
 
-from martlake.operators import clv, cohorts, etl, panels, quality, revenue
+from martlake.operators import affinity, clv, cohorts, etl, key_checks, panels, quality, revenue, rfm
 from martlake.plans import folder_queries as q
 from martlake.sources import tables
 
@@ -31,6 +31,9 @@ PAIRS = {
     "drop_incomplete": (q.drop_incomplete, etl.DROP_INCOMPLETE_SQL),
     "date_dimension": (q.date_dimension, etl.DATE_DIMENSION_SQL),
     "price_transactions": (q.price_transactions, etl.PRICE_TRANSACTIONS_SQL),
+    "product_affinity": (q.product_affinity, affinity.PRODUCT_AFFINITY_SQL),
+    "rfm_scores": (q.rfm_scores, rfm.RFM_SCORES_SQL),
+    "check_warehouse_keys": (q.check_warehouse_keys, key_checks.CHECK_KEYS_SQL),
     "monthly_revenue": (q.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
     "revenue_by_category": (q.revenue_by_category, revenue.REVENUE_BY_CATEGORY_SQL),
     "revenue_by_subcategory": (q.revenue_by_subcategory, revenue.REVENUE_BY_SUBCATEGORY_SQL),
