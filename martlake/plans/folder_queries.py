@@ -15,7 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake import schemas
-from martlake.operators import affinity, approx, clv, cohorts, etl, generate, key_checks, panels, quality, revenue, rfm
+from martlake.operators import (
+    affinity,
+    approx,
+    churn,
+    clv,
+    clv_forecast,
+    cohorts,
+    etl,
+    forecast,
+    generate,
+    key_checks,
+    panels,
+    quality,
+    revenue,
+    rfm,
+    segments,
+)
 from martlake.plans import delivery_log, jobs, landed_orders, warehouse
 from martlake.session import work_folder
 from martlake.sources import csv_export, csv_lines, streams, tables
@@ -505,6 +521,22 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_scores(_fact(spark, folder))
 
 
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.revenue_forecast(_fact(spark, folder), _products(spark, folder))
+
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return clv_forecast.clv_forecast(_fact(spark, folder), _customers(spark, folder))
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_propensity(_fact(spark, folder), _customers(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.customer_segments(_fact(spark, folder))
+
+
 # ---- further loads and their checks ----
 
 

@@ -60,6 +60,11 @@ def check_raw_columns(raw_columns: dict[str, list[str]]) -> None:
         raise tables.MissingColumnsError("; ".join(problems))
 
 
+def catalog_name(spark: SparkSession, name: str) -> str:
+    """The table's name with its database, which no temporary view can stand in for."""
+    return f"`{spark.catalog.currentDatabase()}`.{name}"
+
+
 def write_table(df: DataFrame, location: str, name: str, register: bool = True) -> None:
     """Replace table ``name`` under ``location`` with ``df`` (the fact partitioned by year)."""
     path = table_path(location, name)
@@ -68,8 +73,8 @@ def write_table(df: DataFrame, location: str, name: str, register: bool = True)
         writer = writer.partitionBy(PARTITION_COLUMN)
     if register:
         spark = df.sparkSession
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        writer.option("path", path).saveAsTable(name)
+        spark.sql(f"DROP TABLE IF EXISTS {catalog_name(spark, name)}")
+        writer.option("path", path).saveAsTable(catalog_name(spark, name))
     else:
         writer.save(path)
 
@@ -99,9 +104,10 @@ def warehouse_columns() -> list[tuple[str, str, int, str]]:
 
 def empty_earlier_table(spark: SparkSession, name: str) -> None:
     """Overwrite the registered table ``name``, wherever it lies, with no rows; dropping it would leave its files."""
-    if spark.catalog.tableExists(name):
-        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-        spark.table(name).limit(0).write.mode("overwrite").parquet(details["Location"])
+    table = catalog_name(spark, name)
+    if spark.catalog.tableExists(table):
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        spark.table(table).limit(0).write.mode("overwrite").parquet(details["Location"])
 
 
 def create_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location: str) -> DataFrame:
@@ -118,7 +124,7 @@ def create_warehouse(spark: SparkSession, raw: dict[str, DataFrame], location: s
         write_table(spark.createDataFrame([], schema), location, name)
     listing = None
     for name, schema in schemas.WAREHOUSE_TABLES.items():
-        created = spark.table(name)
+        created = spark.table(catalog_name(spark, name))
         if {f.name: f.dataType for f in created.schema.fields} != {f.name: f.dataType for f in schema.fields}:
             raise RuntimeError(f"{name} was not created with its declared columns")
         cols = created.select(schemas.column_names(schema)).schema.fields
@@ -225,8 +231,13 @@ def refresh_warehouse(
 
 
 def query_warehouse(spark: SparkSession, location: str, sql: str, args: dict | None = None) -> DataFrame:
-    """Run caller SQL over the warehouse tables, exposed as views under their names.
+    """Run caller SQL over the warehouse tables, exposed under their names while the text is resolved.
     Values belong in ``args`` (named parameters), never spliced into the text."""
-    for name, df in read_warehouse(spark, location).items():
+    warehouse = read_warehouse(spark, location)
+    for name, df in warehouse.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+    try:
+        return spark.sql(sql, args=args or {})
+    finally:
+        for name in warehouse:
+            spark.catalog.dropTempView(name)
