@@ -20,9 +20,9 @@ from martlake.llm.common import map_rows, table
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that are left out with all they contain.
+#: Elements that are left out with all they contain; a header inside an article holds its title and stays.
 NO_TEXT = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe input menu nav noscript object option "
+    "aside button canvas datalist dialog footer head header iframe input label legend menu nav noscript object option "
     "script select style svg template textarea title".split()
 )
 #: Elements that can stand in a page's head; any other one ends it.
@@ -57,11 +57,12 @@ UNFINISHED = re.compile(r"<(?:!--(?:(?!-->).)*|[A-Za-z/!?][^<>]*)\Z", re.DOTALL)
 class Node:
     """An element: its children and texts in order, and totals over its subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "named", "holds", "own", "size", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "holds", "inside", "own", "size", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool, named: bool = False) -> None:
         self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
         self.holds = tag in ARTICLE
+        self.inside = self.holds or parent is not None and parent.inside
         self.own = self.size = 0
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -87,8 +88,10 @@ class PageTree(HTMLParser):
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        named = tag not in FRAME and not NOT_ARTICLE.isdisjoint(names)
-        node = Node(tag, self.at, self.at.dropped or tag in NO_TEXT or hidden, named)
+        # Some sites put the whole page into one form.
+        named = tag == "form" or tag not in FRAME and not NOT_ARTICLE.isdisjoint(names)
+        no_text = tag in NO_TEXT and not (tag == "header" and self.at.inside)
+        node = Node(tag, self.at, self.at.dropped or no_text or hidden, named)
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -163,6 +166,14 @@ def weigh(nodes: list[Node]) -> None:
             node.parent.total += node.density
 
 
+def leave_out_links(main: Node, kept: list[Node]) -> None:
+    """Leave out the menus beside an article that has no element of its own: blocks of links that are the lesser part."""
+    for node in kept:
+        links = node.link_tags > 1 and 5 * node.link_chars >= 4 * node.chars and 2 * node.chars <= main.chars
+        if node.inside and node is not main and node.tag not in INLINE and links:
+            node.dropped = True
+
+
 def main_nodes(nodes: list[Node]) -> set[Node]:
     """The roots of the subtrees that hold the main text."""
     kept = [n for n in nodes if not n.dropped and n.chars]
@@ -172,9 +183,11 @@ def main_nodes(nodes: list[Node]) -> set[Node]:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    for node in reversed(path):  # an article is taken whole
-        if node.tag in ARTICLE:
-            return {node}
+    for tag in ("article", "main"):  # the outermost is taken whole, so that short paragraphs and headings stay
+        if around := [n for n in path if n.tag == tag]:
+            if tag == "main":
+                leave_out_links(around[-1], kept)
+            return {around[-1]}
     threshold = min(n.density for n in path)
     strongest = {n: n for n in kept}
     for node in reversed(kept):
@@ -227,7 +240,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``, its code points.
 
     Character references are decoded and white space inside a block is one space.
-    Null and empty pages, and pages without text, have an empty text.
+    Null and empty pages, and pages without text, have an empty text. Pages of any
+    length are read whole; rows delivered twice or without an id have their own text.
     """
 
     def start():
