@@ -1,4 +1,4 @@
-"""A fact table kept as a log of delivery batches, for merges and streams.
+"""Delivery batches kept as a log, from which the fact can be built at any time.
 
 Merging a batch appends it, reduced to its latest delivery per order, as one new
 folder; nothing stored before is read or rewritten, however late its rows are. The
@@ -32,13 +32,22 @@ def append_batch(location: str, batch: DataFrame, name: str | None = None) -> No
     latest.write.mode("overwrite").parquet(os.path.join(location, LOG, f"batch={name or uuid.uuid4().hex}"))
 
 
-def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    """The latest stored delivery of every order, incomplete ones included."""
+def stored_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """All rows of the log: the latest delivery of each order in every batch."""
     path = os.path.join(location, LOG)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schemas.RAW_TRANSACTIONS)
-    stored = spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path)
-    return etl.latest_deliveries(stored.select(etl.RAW_TX_COLUMNS))
+    return spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path).select(etl.RAW_TX_COLUMNS)
+
+
+def read_batch(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The rows of one batch."""
+    return spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(os.path.join(location, LOG, f"batch={name}"))
+
+
+def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """The latest stored delivery of every order, incomplete ones included."""
+    return etl.latest_deliveries(stored_deliveries(spark, location))
 
 
 def read_fact(spark: SparkSession, location: str) -> DataFrame:

@@ -32,7 +32,7 @@ from martlake.operators import (
     rfm,
     segments,
 )
-from martlake.plans import delivery_log, jobs, landed_orders, warehouse
+from martlake.plans import fact_merge, jobs, landed_orders, warehouse
 from martlake.session import work_folder
 from martlake.sources import csv_export, csv_lines, streams, tables
 from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor
@@ -374,9 +374,9 @@ def upsert_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     location = work_folder(spark, "warehouse")
     deliveries = tables.read_transactions(spark, folder)
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
-    delivery_log.append_batch(location, deliveries.where(F.col("ingested_at") < cutoff), "initial")
-    delivery_log.append_batch(location, deliveries.where(F.col("ingested_at") >= cutoff), "update")
-    return delivery_log.read_fact(spark, location)
+    fact_merge.merge_batch(location, deliveries.where(F.col("ingested_at") < cutoff), "initial")
+    fact_merge.merge_batch(location, deliveries.where(F.col("ingested_at") >= cutoff), "update")
+    return fact_merge.read_fact(spark, location)
 
 
 def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,7 +442,7 @@ def stream_transactions_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     run = work_folder(spark, "stream-fact")
     source = streams.stream_table(spark, folder, "retail_transactions", schemas.RAW_TRANSACTIONS)
     _bounded_run(fact_stream.start_fact_stream(source, run, f"{run}/_checkpoint", available_now=True))
-    return delivery_log.read_fact(spark, run)
+    return fact_merge.read_fact(spark, run)
 
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:

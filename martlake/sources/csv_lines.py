@@ -62,8 +62,8 @@ def clean_line(line) -> Column:
 
 def _field_value(x: Column) -> Column:
     t = F.trim(x)
-    quoted = t.rlike('^".*"$')
-    inner = F.regexp_replace(F.regexp_extract(t, '^"(.*)"$', 1), '""', '"')
+    quoted = t.rlike('(?s)^".*"$')
+    inner = F.regexp_replace(F.regexp_extract(t, '(?s)^"(.*)"$', 1), '""', '"')
     return F.when(quoted, inner).otherwise(t)
 
 

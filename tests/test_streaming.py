@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import duck, rows_of, sql_rows
 from martlake import schemas
 from martlake.operators import etl, revenue
-from martlake.plans import delivery_log
+from martlake.plans import delivery_log, fact_merge
 from martlake.sources import csv_lines, streams, tables
 from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor
 
@@ -49,7 +49,7 @@ def test_fact_stream_in_small_batches_with_a_restart(spark, tiny_dir):
     _land_in_order(tx.where(F.col("ingested_at") >= F.lit("2022-07-01").cast("timestamp_ntz")), landing, BOUNDS[3:])
     src = streams.stream_parquet(spark, landing, schemas.RAW_TRANSACTIONS, max_files_per_trigger=2)
     _run(fact_stream.start_fact_stream(src, location, checkpoint, available_now=True))
-    got = delivery_log.read_fact(spark, location)
+    got = fact_merge.read_fact(spark, location)
     assert rows_of(got) == sql_rows(duck(tiny_dir), etl.BUILD_FACT_TRANSACTIONS_SQL)
 
 
@@ -66,12 +66,18 @@ def test_a_stop_between_storing_and_publishing_is_made_good(spark, tiny_dir):
     tx = tables.read_transactions(spark, tiny_dir)
     location = _new_dir()
     cut = F.lit("2022-07-01").cast("timestamp_ntz")
-    delivery_log.append_batch(location, tx.where(F.col("ingested_at") < cut), "stream-0")
-    fact_stream.publish_monthly(spark, location, 0)
-    delivery_log.append_batch(location, tx.where(F.col("ingested_at") >= cut), "stream-1")  # stopped here
-    delivery_log.append_batch(location, tx.where(F.col("ingested_at") >= cut), "stream-1")  # repeated
-    fact_stream.publish_monthly(spark, location, 1)
-    assert rows_of(fact_stream.read_monthly(spark, location)) == sql_rows(duck(tiny_dir), revenue.MONTHLY_REVENUE_SQL)
+    first, second = tx.where(F.col("ingested_at") < cut), tx.where(F.col("ingested_at") >= cut)
+    fact_stream.publish_monthly(spark, location, 0, fact_merge.merge_batch(location, first, "stream-0"))
+    fact_merge.merge_batch(location, second, "stream-1")  # stopped here
+    fact_stream.publish_monthly(spark, location, 1, fact_merge.merge_batch(location, second, "stream-1"))  # repeated
+    expected = sql_rows(duck(tiny_dir), revenue.MONTHLY_REVENUE_SQL)
+    assert rows_of(fact_stream.read_monthly(spark, location)) == expected
+    # A merge that only got as far as the log is made good by the next one.
+    location = _new_dir()
+    fact_merge.merge_batch(location, first.where("order_date > '2022-01-01'"), "stream-0")
+    delivery_log.append_batch(location, first, "stream-1")
+    fact_merge.merge_batch(location, second, "stream-2")
+    assert rows_of(fact_merge.read_fact(spark, location)) == sql_rows(duck(tiny_dir), etl.BUILD_FACT_TRANSACTIONS_SQL)
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
@@ -147,3 +153,21 @@ def test_csv_landing_processes_each_file_once(spark, sf_dir):
     assert processed.count() == processed.select("file_name").distinct().count()
     quarantine = csv_landing.read_quarantine(spark, location)
     assert quarantine.where(F.col("reason").isNull()).count() == 0
+
+
+def test_lines_of_a_file_in_several_batches(spark):
+    """Made-up lines: a later batch brings more lines of a file, and lines of one whose header is still missing."""
+    header = ",".join(csv_lines.ORDER_LINE_COLUMNS)
+
+    def line(number):
+        return f'W{number},2022-05-01,C1,"P\u20281",1,10.00,0.00,10.00,6.00,4.00,North,Consumer'
+
+    location = _new_dir()
+    first = [("a.csv", 1, ""), ("a.csv", 2, header), ("a.csv", 3, line(3)), ("a.csv", 4, "cut short")]
+    second = [("a.csv", 3, line(3)), ("a.csv", 5, line(5)), ("a.csv", 6, header), ("b.csv", 7, line(7))]
+    for number, rows in enumerate([first, second, second]):
+        csv_landing.apply_batch(spark, location, spark.createDataFrame(rows, schemas.CSV_LINES), min(number, 1))
+    assert {(r.order_id, r.product_id) for r in csv_landing.read_landed(spark, location).collect()} == {("W3", "P\u20281"), ("W5", "P\u20281")}
+    rejected = {(r.file_name, r.line_no, r.reason) for r in csv_landing.read_quarantine(spark, location).collect()}
+    assert rejected == {("a.csv", 4, "field count"), ("b.csv", 7, csv_landing.NO_HEADER)}
+    assert {tuple(r) for r in csv_landing.read_processed(spark, location).collect()} == {("a.csv", 2, 1), ("b.csv", 0, 1)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import duck, rows_of, sql_rows
 from martlake import schemas
 from martlake.operators import etl
-from martlake.plans import delivery_log, folder_queries, warehouse
+from martlake.plans import delivery_log, fact_merge, folder_queries, warehouse
 from martlake.sources import csv_export, tables
 from martlake.sources.tables import MissingColumnsError
 
@@ -128,6 +128,49 @@ def test_merge_only_adds_files_and_ignores_older_deliveries(spark, tiny_dir):
     assert rows_of(delivery_log.read_fact(spark, location)) == sql_rows(duck(tiny_dir), etl.BUILD_FACT_TRANSACTIONS_SQL)
 
 
+@pytest.mark.parametrize("cutoffs", [["2022-06-01"], ["2021-03-01", "2022-01-01", "2023-06-01"]])
+def test_merged_fact_equals_the_full_build(spark, tiny_dir, cutoffs):
+    tx = tables.read_transactions(spark, tiny_dir)
+    location = _new_dir()
+    at = F.col("ingested_at").cast("string")
+    batches = [tx.where((at >= lo) & (at < hi)) for lo, hi in zip(["", *cutoffs], [*cutoffs, "9"])]
+    for batch in reversed(batches):  # the newest first: later merges must not bring old versions back
+        fact_merge.merge_batch(location, batch)
+    expected = sql_rows(duck(tiny_dir), etl.BUILD_FACT_TRANSACTIONS_SQL)
+    assert rows_of(fact_merge.read_fact(spark, location)) == expected
+    fact_merge.merge_batch(location, batches[0])
+    assert rows_of(fact_merge.read_fact(spark, location)) == expected
+
+
+def test_a_merge_rewrites_only_the_years_it_touches(spark, tiny_dir):
+    location = _new_dir()
+    tx = tables.read_transactions(spark, tiny_dir)
+    fact_merge.merge_batch(location, tx, "all")
+
+    def files():
+        found = {}
+        for folder, _, names in os.walk(os.path.join(location, "fact_transactions")):
+            found[os.path.basename(folder)] = {n for n in names if n.endswith(".parquet")}
+        return found
+
+    before, orders = files(), {r.order_id: r for r in fact_merge.read_fact(spark, location).collect()}
+    later = F.lit("2030-01-01").cast("timestamp_ntz")
+    odd = [o for o, r in orders.items() if r.order_year == 1900]
+    moved, removed = [next(o for o, r in orders.items() if r.order_year == 2022 and r.order_month == m) for m in (1, 2)]
+    corrected = etl.latest_deliveries(tx).where(F.col("order_id").isin(moved, removed, *odd)).withColumns({
+        "ingested_at": later,
+        "order_date": F.when(F.col("order_id") == moved, F.lit("2021-05-05").cast("date")).otherwise(F.col("order_date")),
+        "region": F.when(F.col("order_id") == moved, F.col("region")),  # the others are incomplete now
+    })
+    assert odd and fact_merge.merge_batch(location, corrected, "fix") == [1900, 2021, 2022]
+    after = files()
+    assert after["order_year=2023"] == before["order_year=2023"] and after["order_year=2022"] != before["order_year=2022"]
+    found = {r.order_id: r for r in fact_merge.read_fact(spark, location).collect()}
+    assert set(found) == set(orders) - {removed, *odd} and found[moved].order_year == 2021
+    plan = fact_merge.read_fact(spark, location).where("order_year = 2023")._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(order_year" in plan
+
+
 def test_creating_a_warehouse_clears_the_earlier_location(spark, tiny_dir):
     raw = {n: tables.read_table(spark, tiny_dir, n) for n in schemas.RAW_TABLES}
     first, second = _new_dir(), _new_dir()
