@@ -48,7 +48,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
         seen = state
         both = edges.union(edges.select("low", "high"))
-        least = both.groupBy(F.col("high").alias("of")).agg(F.min("low").alias("least"))
+        # Joins use a copy of the key, which gives both sides an exchange that adaptive execution can split.
+        least = both.groupBy("high").agg(F.min("low").alias("least"), F.max("high").alias("of"))
         least = least.select("of", F.least("of", "least").alias("least"))
         large = (
             both.join(least, F.col("high") == F.col("of"))
@@ -56,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.col("low").alias("high"), F.col("least").alias("low"))
             .distinct()
         )
-        smallest = large.groupBy(F.col("high").alias("of")).agg(F.min("low").alias("least"))
+        smallest = large.groupBy("high").agg(F.min("low").alias("least"), F.max("high").alias("of")).drop("high")
         small = (
             large.join(smallest, F.col("high") == F.col("of"))
             .where("low <> least")

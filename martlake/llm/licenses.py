@@ -41,6 +41,12 @@ TEMPLATES = {
         "You should have received a copy of the GNU General Public License along with this program",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "AGPL": [
+        "This program is licensed under the GNU Affero General Public License, version 3",
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "You should have received a copy of the GNU Affero General Public License along with this program",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
@@ -52,6 +58,16 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "ISC": [
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "Licensed under the Mozilla Public License, version 2.0",

@@ -10,7 +10,7 @@ document and different values different ones, so records stay linked.
 kind      accepted if                                 permuted
 ========  ==========================================  =====================================
 card      13 to 19 digits with a right check digit    digits after the first; new check digit
-phone     North American number in a usual notation   its ten digits
+phone     North American number in a usual notation   all parts; valid codes give valid codes
 ip        four numbers up to 255                      all 32 bits
 ssn       valid area, group and serial number         all three, within the valid ones
 date      an existing day of the years 1600 to 2399   the day within its 400 years
@@ -40,6 +40,7 @@ CANDIDATE = (
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"|[0-9]{3}-[0-9]{2}-[0-9]{4}"
     r"|[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}"
+    r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
     r")(?!-[0-9])"
     r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
     r"|(?<![0-9]\.)(?:[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}|[0-9]{13,19})(?!\.[0-9])"
@@ -106,16 +107,31 @@ def pseudonym(value: str, key: str) -> str:
         )
         + ")",
     )
-    phone = _let(
-        "d",
-        digits,
-        _refill(
-            value,
-            "concat(left(d, length(d) - 10), lpad(cast("
-            + feistel("cast(right(d, 10) as bigint)", "100000L", "100000L", key, "phone")
-            + " as string), 10, '0'))",
-        ),
+    # Area and exchange codes run from 200 to 999, without those that end in 11. Numbers with another code are
+    # personal data as well; they keep it, so that they don't collide with the pseudonyms of valid ones.
+    area, exchange, line = (f"cast(substr(p, {at}, {size}) as bigint)" for at, size in ((1, 3), (4, 3), (7, 4)))
+    valid_area, valid_exchange = (f"substr(p, {at}, 3) rlike '^[2-9](?!11)'" for at in (1, 4))
+
+    def rank(code: str) -> str:
+        return f"({code} div 100 * 99 - 198 + {code} % 100 - if({code} % 100 > 11, 1, 0))"
+
+    def code(rank: str) -> str:
+        return f"cast(200 + {rank} div 99 * 100 + {rank} % 99 + if({rank} % 99 >= 11, 1, 0) as string)"
+
+    whole = feistel(f"(({rank(area)} * 792 + {rank(exchange)}) * 10000 + {line})", "79200L", "79200L", key, "phone")
+    without_exchange = feistel(f"({rank(area)} * 10000 + {line})", "2400L", "3300L", key, "area")
+    without_area = feistel("cast(substr(p, 4, 7) as bigint)", "3200L", "3125L", key, "line")
+    last = "lpad(cast(n % 10000 as string), 4, '0')"
+    number = _let(
+        "p",
+        "right(d, 10)",
+        f"case when {valid_area} and {valid_exchange} then "
+        + _let("n", whole, f"concat({code('(n div 7920000)')}, {code('(n div 10000 % 792)')}, {last})")
+        + f" when {valid_area} then "
+        + _let("n", without_exchange, f"concat({code('(n div 10000)')}, substr(p, 4, 3), {last})")
+        + f" else concat(left(p, 3), lpad(cast({without_area} as string), 7, '0')) end",
     )
+    phone = _let("d", digits, _refill(value, f"concat(left(d, length(d) - 10), {number})"))
     packed = "aggregate(o, 0L, (t, x) -> t * 256 + cast(x as bigint))"
     ip = _let(
         "o",
@@ -128,7 +144,7 @@ def pseudonym(value: str, key: str) -> str:
         )
         + ")",
     )
-    # Areas 001 to 899 without 666, groups 01 to 99, serials 0001 to 9999.
+    # Social security areas 001 to 899 without 666, groups 01 to 99, serials 0001 to 9999.
     area = "cast(substr(d, 1, 3) as bigint)"
     ssn = _let(
         "d",
@@ -179,7 +195,8 @@ def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     """The documents with personal data in ``text`` replaced, in their own columns; ``n_chars`` follows, if there is one.
 
     ``key`` is the secret key, by default the session's ``spark.martlake.pseudonymKey``.
-    Texts without a digit or an ``@``, null and empty ones included, are unchanged.
+    Texts without a digit or an ``@``, null and empty ones included, are unchanged. Texts of any
+    length are searched whole; repeated rows get the same pseudonyms.
     """
     secret = key or docs.sparkSession.conf.get(KEY_SETTING, "martlake")
     secret = f"'{hashlib.sha256(secret.encode()).hexdigest()}'"

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlake.llm.common import arrow_schema, cut_lineage, map_rows, table, text_bytes
+from martlake.llm.common import arrow_schema, cut_lineage, map_rows, table, text_bytes, unused_name
 from martlake.llm.components import connected_components, star_links
 
 #: Generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1 of the 23-bit binary Golay code.
@@ -198,7 +198,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     )
     groups = connected_components(fingerprint_links(nodes, distance))
     placed = nodes.join(groups, "node", "left").select("bits", "least", F.coalesce("component", "node").alias("component"))
-    named = placed.join(placed.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("bits", "component_id")
+    # Joining on a copy of the key lets adaptive execution split a very large component.
+    names = placed.groupBy("component").agg(F.min("least").alias("component_id"), F.max("component").alias("of"))
+    named = placed.join(names.select("of", "component_id"), F.col("component") == F.col("of")).select("bits", "component_id")
     return prints.join(named, "bits", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -212,8 +214,9 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: in
     ``doc_id`` cannot be told apart and stay.
     """
     found = near_duplicates(docs, shingle_words, distance).where("doc_id is not null")
-    copies = found.groupBy(F.col("doc_id").alias("_copy")).agg(F.bool_and(F.expr("doc_id <> component_id")).alias("_extra"))
-    return docs.join(copies.where("_extra").select("_copy"), F.col("doc_id") == F.col("_copy"), "left_anti")
+    name = unused_name(docs, "copy")
+    copies = found.groupBy(F.col("doc_id").alias(name)).agg(F.bool_and(F.expr("doc_id <> component_id")).alias("extra"))
+    return docs.join(copies.where("extra").select(name), F.col("doc_id") == F.col(name), "left_anti")
 
 
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
