@@ -84,6 +84,18 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return split.offsets.to_numpy(), words.indices.to_numpy().astype(np.int64), words.dictionary
 
 
+def gathered(batches: Iterator[pa.RecordBatch], most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Batches joined up to about this size, in which more phrases are equal."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= most_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def count_in_chunks(batch: pa.RecordBatch, size: int, frequent: np.ndarray | None) -> pa.RecordBatch:
     """How often each phrase of ``size`` words begins in the own words of the batch's chunks.
 
@@ -103,12 +115,15 @@ def count_in_chunks(batch: pa.RecordBatch, size: int, frequent: np.ndarray | Non
         places = filter_places(lang.dictionary, vocabulary, langs[chunk[: len(inner)]], inner)
         known = (frequent[places >> 3] >> (7 - (places & 7))) & 1 == 1
         firsts = firsts[known[firsts] & known[firsts + 1]]
-    # Phrases are numbered word by word, so that each number and the next word fit one integer.
-    same = langs[chunk[firsts]]
-    for offset in range(size):
-        _, one, same = np.unique(same * len(vocabulary) + ids[firsts + offset], return_index=True, return_inverse=True)
     if not len(firsts):
         return pa.RecordBatch.from_pylist([], schema=arrow_schema(COUNTS))
+    # Each phrase becomes one integer, word by word; where it would get too large, the phrases so far are numbered anew.
+    same, most = langs[chunk[firsts]], len(lang.dictionary)
+    for offset in range(size):
+        if most * len(vocabulary) >= 2**62:
+            same, most = np.unique(same, return_inverse=True)[1], len(firsts)
+        same, most = same * len(vocabulary) + ids[firsts + offset], most * len(vocabulary)
+    _, one, same = np.unique(same, return_index=True, return_inverse=True)
     times = np.zeros(len(one), np.int64)
     np.add.at(times, same, batch.column("times").to_numpy()[chunk[firsts]])
     examples = firsts[one]
@@ -151,7 +166,7 @@ def frequent_phrases(dictionary: DataFrame, min_count: int) -> list[DataFrame]:
     for size in range(1, LONGEST + 1):
 
         def count(batches: Iterator[pa.RecordBatch], size=size, frequent=frequent) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in gathered(batches):
                 yield count_in_chunks(batch, size, frequent and frequent.value)
 
         counted = dictionary.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
