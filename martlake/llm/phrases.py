@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from martlake.llm.common import arrow_schema, cut_lineage, map_rows, table
 
 LONGEST = 5
-#: A chunk begins at about one word in so many, and after so many words at the latest.
+#: In long pieces a chunk begins at about one word in so many, and after so many words at the latest.
 CHUNK_EVERY, CHUNK_MOST = 16, 64
 #: Lowers A-Z, and turns tabs into spaces and everything that ends a piece into a line feed.
 PIECES = bytes(
@@ -43,7 +43,14 @@ WORD_COPIES = 16
 
 
 def chunks(words: list[bytes]) -> Iterator[tuple[bytes, int]]:
-    """The chunks of a piece, each with the number of words that belong to no later chunk."""
+    """The chunks of a piece, each with the number of words that belong to no later chunk.
+
+    A piece that would hardly have two is one chunk: its own ends are found again wherever it is repeated.
+    """
+    if len(words) <= 2 * CHUNK_EVERY:
+        if words:
+            yield b" ".join(words), len(words)
+        return
     begin = 0
     for i in range(1, len(words) + 1):
         if i == len(words) or i - begin == CHUNK_MOST or crc32(words[i]) % CHUNK_EVERY == 0:
