@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake import schemas
@@ -107,10 +108,15 @@ def latest_deliveries(transactions: DataFrame) -> DataFrame:
     return ranked.where(F.col("_arrival_rank") == 1).drop("_arrival_rank")
 
 
+def accepted() -> Column:
+    """Whether the fact accepts a delivery: no NULL in any raw column, and not zero revenue with zero profit."""
+    complete = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in RAW_TX_COLUMNS))
+    return complete & ~((F.col("revenue") == 0) & (F.col("profit") == 0))
+
+
 def loadable(transactions: DataFrame) -> DataFrame:
-    """Rows the fact accepts: no NULL in any raw column, and not zero revenue with zero profit."""
-    complete = transactions.na.drop("any", subset=RAW_TX_COLUMNS)
-    return complete.where(~((F.col("revenue") == 0) & (F.col("profit") == 0)))
+    """The rows that the fact accepts."""
+    return transactions.where(accepted())
 
 
 def fact_rows(current: DataFrame) -> DataFrame:
@@ -215,6 +221,7 @@ def price_transactions(lines: DataFrame, customers: DataFrame, products: DataFra
 
 # Reference SQL (DuckDB) for the fact, shared by the analyses' reference queries.
 _NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in RAW_TX_COLUMNS)
+FACT_CONDITION_SQL = f"{_NOT_NULL} AND NOT (revenue = 0 AND profit = 0)"
 _MARGIN_SQL = rounded_ratio_sql("profit * 100", "revenue", 2, HALF_EVEN, num_scale=2, den_scale=2)
 
 FACT_TRANSACTIONS_SQL = f"""
@@ -229,7 +236,7 @@ fact AS (
          strftime(order_date, '%Y-%m') AS year_month,
          CAST({_MARGIN_SQL} AS DECIMAL(18,2)) AS profit_margin
   FROM fact_latest
-  WHERE {_NOT_NULL} AND NOT (revenue = 0 AND profit = 0)
+  WHERE {FACT_CONDITION_SQL}
 )"""
 
 DIM_CUSTOMERS_SQL = """

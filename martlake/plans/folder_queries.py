@@ -18,6 +18,7 @@ from martlake import schemas
 from martlake.operators import (
     affinity,
     approx,
+    bridge,
     churn,
     clv,
     clv_forecast,
@@ -28,6 +29,8 @@ from martlake.operators import (
     key_checks,
     panels,
     quality,
+    recommendations,
+    restatements,
     revenue,
     rfm,
     segments,
@@ -35,7 +38,7 @@ from martlake.operators import (
 from martlake.plans import fact_merge, jobs, landed_orders, warehouse
 from martlake.session import work_folder
 from martlake.sources import csv_export, csv_lines, streams, tables
-from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor
+from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor, tier_changes
 
 SLICE_YEAR = None
 SLICE_REGION = None
@@ -474,6 +477,14 @@ def streaming_daily_revenue_watermarked(spark: SparkSession, folder: str) -> Dat
     return daily_revenue.read_daily_revenue(spark, run)
 
 
+def stream_value_tier_changes(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_folder(spark, "stream-tiers")
+    source = streams.stream_table(spark, folder, "retail_transactions", schemas.RAW_TRANSACTIONS)
+    _bounded_run(tier_changes.start_tier_stream(source, run, f"{run}/_checkpoint", available_now=True))
+    # The whole table has been read: its last instant is complete.
+    return tier_changes.read_tier_changes(spark, run, include_open=True)
+
+
 # ---- entry points ----
 
 
@@ -510,9 +521,21 @@ def region_moves(spark: SparkSession, folder: str) -> DataFrame:
     return quality.region_moves(_fact(spark, folder))
 
 
+def revenue_as_reported(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.revenue_as_reported(tables.read_transactions(spark, folder))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return bridge.revenue_bridge(_fact(spark, folder), _products(spark, folder))
+
+
 # ---- marketing ----
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return recommendations.product_recommendations(_fact(spark, folder))
+
+
 def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.product_affinity(_fact(spark, folder))
 

@@ -1,8 +1,9 @@
 """Pairs of (Spark query over a folder, reference SQL over the same tables)."""
 
-from martlake.operators import affinity, clv, cohorts, etl, key_checks, panels, quality, revenue, rfm
+from martlake.operators import affinity, bridge, clv, cohorts, etl, key_checks, panels, quality, recommendations, restatements, revenue, rfm
 from martlake.plans import folder_queries as q
 from martlake.sources import tables
+from martlake.streaming import tier_changes
 
 
 def _example_choice(panel):
@@ -32,6 +33,10 @@ PAIRS = {
     "date_dimension": (q.date_dimension, etl.DATE_DIMENSION_SQL),
     "price_transactions": (q.price_transactions, etl.PRICE_TRANSACTIONS_SQL),
     "product_affinity": (q.product_affinity, affinity.PRODUCT_AFFINITY_SQL),
+    "product_recommendations": (q.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
+    "revenue_bridge": (q.revenue_bridge, bridge.REVENUE_BRIDGE_SQL),
+    "revenue_as_reported": (q.revenue_as_reported, restatements.REVENUE_AS_REPORTED_SQL),
+    "stream_value_tier_changes": (q.stream_value_tier_changes, tier_changes.TIER_CHANGES_SQL),
     "rfm_scores": (q.rfm_scores, rfm.RFM_SCORES_SQL),
     "check_warehouse_keys": (q.check_warehouse_keys, key_checks.CHECK_KEYS_SQL),
     "monthly_revenue": (q.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),

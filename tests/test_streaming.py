@@ -11,7 +11,7 @@ from martlake import schemas
 from martlake.operators import etl, revenue
 from martlake.plans import delivery_log, fact_merge
 from martlake.sources import csv_lines, streams, tables
-from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor
+from martlake.streaming import csv_landing, daily_revenue, fact_stream, ingest_monitor, tier_changes
 
 
 def _new_dir():
@@ -62,6 +62,50 @@ def test_monthly_trend_stream_equals_batch(spark, tiny_dir):
     assert rows_of(fact_stream.read_monthly(spark, location)) == sql_rows(duck(tiny_dir), revenue.MONTHLY_REVENUE_SQL)
 
 
+def test_tier_changes_in_small_batches_with_a_restart_and_a_repeated_batch(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(tier_changes, "BATCHES_IN_BLOCK", 2)
+    tx = tables.read_transactions(spark, tiny_dir)
+    # The second cut is an instant of arrival whose deliveries come in two files.
+    instant = tx.where("ingested_at > '2022-03-01'").agg(F.min("ingested_at")).first()[0]
+    split = tx.where(F.col("ingested_at") == F.lit(instant).cast("timestamp_ntz"))
+    landing, location = _new_dir(), _new_dir()
+    checkpoint = os.path.join(location, "_checkpoint")
+
+    def run():
+        src = streams.stream_parquet(spark, landing, schemas.RAW_TRANSACTIONS, max_files_per_trigger=1)
+        _run(tier_changes.start_tier_stream(src, location, checkpoint, available_now=True))
+
+    _land_in_order(tx.where(F.col("ingested_at") <= F.lit(instant).cast("timestamp_ntz")), landing, BOUNDS[:2])
+    run()
+    split.coalesce(1).write.mode("append").parquet(landing)
+    rest = tx.where(F.col("ingested_at") > F.lit(instant).cast("timestamp_ntz"))
+    _land_in_order(rest, landing, BOUNDS[2:5])
+    run()
+    expected = sql_rows(duck(tiny_dir), tier_changes.TIER_CHANGES_SQL)
+    assert rows_of(tier_changes.read_tier_changes(spark, location, include_open=True)) == expected
+    last = tx.where("ingested_at >= '2023-07-01'")
+    tier_changes.add_deliveries(location, last, max(tier_changes.TierStore(spark, location).done))
+    assert rows_of(tier_changes.read_tier_changes(spark, location, include_open=True)) == expected
+
+
+def test_a_correction_moves_an_order_to_another_customer(spark):
+    # Deliveries made up for this test: order, customer, revenue, arrival; the last one is incomplete.
+    feed = [("A", "x", 6000, 1), ("B", "y", 10, 1), ("A", "y", 1500, 2), ("A", "y", 1500, 2), ("A", None, 1500, 3), ("C", "x", 1, 3)]
+    known = {"order_id": "o", "customer_id": "c", "revenue": "cast(r AS decimal(18,2))", "ingested_at": "timestamp_ntz '2022-01-01' + make_dt_interval(t)"}
+    filler = {"string": "'-'", "date": "'2022-01-01'"}
+    types = {f.name: f.dataType.simpleString() for f in schemas.RAW_TRANSACTIONS.fields}
+    columns = [f"{known.get(name, f'cast({filler.get(kind, 1)} AS {kind})')} AS {name}" for name, kind in types.items()]
+    rows = spark.createDataFrame(feed, "o string, c string, r int, t int").selectExpr(*columns)
+    location = _new_dir()
+    tier_changes.add_deliveries(location, rows, 0)
+    found = tier_changes.read_tier_changes(spark, location, include_open=True).collect()
+    high, medium, low = "High Value", "Medium Value", "Low Value"
+    assert sorted((r.customer_id, r.changed_at.day - 1, r.old_tier, r.new_tier, float(r.total_revenue)) for r in found) == [
+        ("x", 1, None, high, 6000), ("x", 2, high, None, 0), ("x", 3, None, low, 1),
+        ("y", 1, None, low, 10), ("y", 2, low, medium, 1510), ("y", 3, medium, low, 10),
+    ]
+
+
 def test_a_stop_between_storing_and_publishing_is_made_good(spark, tiny_dir):
     tx = tables.read_transactions(spark, tiny_dir)
     location = _new_dir()
