@@ -9,17 +9,21 @@ places are looked at: in every window the five words with the smallest hash, the
 1. Anchors are grouped by their words, the short prefix. One that stands alone
    repeats nothing. One whose surroundings (all windows over it) equal earlier
    ones repeats whole; no words have to be moved for that.
-2. For the rest, where copies differ nearby, the surrounding words are fetched. A
-   group's suffixes are sorted, which lays out its tree; neighbours with a common
-   prefix of a window's length lie under a deep inner node, a maximal repeat.
-3. Prefixes with more suffixes than fit in memory are lengthened to whole windows,
-   whose repeats are found by an aggregation and a join.
+2. For the rest, where copies differ nearby, the surrounding words are fetched and
+   each group builds the suffix tree of its surroundings. An inner node at least as
+   deep as a window is a maximal repeat: every suffix below it but the earliest
+   repeats as many words as the node is deep.
+3. Prefixes with more suffixes than fit in memory are lengthened to whole windows.
+   The tree of such a prefix is a single node, so an aggregation finds its earliest
+   suffix and a join the others.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -164,20 +168,46 @@ def _suffixes(words: list[bytes], span: int, window: int) -> Iterator[tuple[int,
         yield at, words[at : at + window]
 
 
-def _tree_repeats(group: list[tuple[int, int, bytes]], window: int) -> Iterator[tuple[int, int, int]]:
-    """(doc_id, start, end) of the windows of a group that also start earlier.
+def suffix_leaves(text: bytes, doc_id: int, start: int, window: int) -> Iterator[tuple[bytes, int, int, int]]:
+    """The suffixes of some words that hold a whole window: their bytes, ``doc_id``, place, and length of the window in bytes.
 
-    Sorted suffixes are the leaves of the group's tree in order; those with a common
-    prefix of a whole window hang under one inner node, where the earliest stays.
+    Every word ends with a space, so that suffixes with the same first words stand together when sorted.
+    """
+    text += b" "
+    edges = [0, *(m.end() for m in re.finditer(b" ", text))]
+    for i, (first, last) in enumerate(zip(edges, edges[window:])):
+        yield text[first:], doc_id, start + i, last - first
+
+
+def _shared_words(one: tuple, other: tuple, window: int) -> int:
+    """How many first words two suffixes share, or 0 if these are no whole window."""
+    (a, _, _, size), b = one, other[0]
+    if not b.startswith(a[:size]):
+        return 0
+    pairs = zip(a[size:].split(), b[size:].split())
+    return window + sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], pairs))
+
+
+def tree_repeats(leaves: list[tuple[bytes, int, int, int]], window: int) -> Iterator[tuple[int, int, int]]:
+    """(doc_id, start, end) of what repeats an earlier suffix, by the deep inner nodes of the leaves' suffix tree.
+
+    Sorted leaves and the words that neighbours share give the tree from the bottom up.
+    Each finished node hands its earliest leaf to the node above. Every other leaf is
+    named once, at the deepest node that also holds an earlier one.
     """
-    leaves = []
-    for doc_id, start, text in group:
-        words = text.split()
-        leaves += [(words[i : i + window], doc_id, start + i) for i in range(len(words) - window + 1)]
     leaves.sort()
-    for (words, doc_id, start), (before, other, place) in zip(leaves[1:], leaves):
-        if words == before and (doc_id, start) != (other, place):
-            yield doc_id, start, start + window
+    unfinished: list[tuple[int, tuple[int, int]]] = []  # depth of a node and the earliest leaf in it so far
+    for leaf, following in zip(leaves, [*leaves[1:], None]):
+        earliest = leaf[1:3]
+        depth = _shared_words(leaf, following, window) if following else 0
+        while unfinished and unfinished[-1][0] >= depth:
+            words, other = unfinished.pop()
+            if other != earliest:
+                doc_id, start = max(other, earliest)
+                yield doc_id, start, start + words
+            earliest = min(other, earliest)
+        if depth:
+            unfinished.append((depth, earliest))
 
 
 def _build_trees(window: int):
@@ -194,11 +224,11 @@ def _build_trees(window: int):
             found = []
             for prefix, doc_id, start, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if prefix != key:
-                    found += set(_tree_repeats(group, window))
+                    found += tree_repeats(group, window)
                     key, group = prefix, []
-                group.append((doc_id, start, text))
+                group += suffix_leaves(text, doc_id, start, window)
             yield out(found)
-        yield out(set(_tree_repeats(group, window)))
+        yield out(tree_repeats(group, window))
 
     return run
 
@@ -214,8 +244,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, group_rows: int
     whole = found.where("same").select("doc_id", start.alias("start"), (start + size).alias("end"))
 
     open_ends = found.where("not same")
-    crowded = open_ends.groupBy("prefix").count().where(F.col("count") > group_rows).select("prefix", F.lit(True).alias("deep"))
-    wanted = open_ends.join(crowded, "prefix", "left").groupBy("doc_id").agg(
+    # Joins use a copy of the key, which gives both sides an exchange that adaptive execution can split.
+    crowded = open_ends.groupBy("prefix").agg(F.max("prefix").alias("of"), F.count("*").alias("n"))
+    crowded = crowded.where(F.col("n") > group_rows).select("of", F.lit(True).alias("deep"))
+    wanted = open_ends.join(crowded, F.col("prefix") == F.col("of"), "left").groupBy("doc_id").agg(
         F.collect_list("prefix").alias("prefixes"),
         F.collect_list("span").alias("spans"),
         F.collect_list(F.coalesce("deep", F.lit(False)).cast("long")).alias("deep"),
@@ -243,8 +275,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, group_rows: int
     trees = suffixes.where("prefix is not null").repartition("prefix").sortWithinPartitions("prefix")
     shallow = trees.mapInArrow(_build_trees(window), "doc_id long, start long, end long")
     deep = suffixes.where("prefix is null").select("words", "doc_id", "start").distinct()
-    earliest = deep.groupBy("words").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = deep.join(earliest, "words").where(F.struct("doc_id", "start") > F.col("first"))
+    earliest = deep.groupBy("words").agg(
+        F.max("words").alias("of"), F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")
+    )
+    earliest = earliest.where("n > 1").select("of", "first")
+    later = deep.join(earliest, F.col("words") == F.col("of")).where(F.struct("doc_id", "start") > F.col("first"))
     return whole.union(shallow).union(later.select("doc_id", "start", (F.col("start") + window).alias("end")))
 
 
