@@ -3,11 +3,14 @@
 Every word gets evidence: the log odds of meeting it in toxic text, less those of
 any word. They are estimated for its beginning first and then for longer and longer
 ones up to the whole word, each drawn towards the one before, so that rare and
-unseen forms have the evidence of their stem. Words are counted in bands of
-evidence. The regression has one weight for each band, shared by all grades, and one
-threshold between each grade and the next: the odds that a document is worse than
-grade k are those of its summed weights less threshold k. The result is the
-expected grade, 0 for clean text.
+unseen forms have the evidence of their stem. Words with enough of it are telling.
+
+The regression reads each document as a sparse row: how many of its telling words begin
+with each stem, and how many lie in each band of evidence. Every stem and every band has
+one weight, shared by all grades, and there is one threshold between each grade and the
+next: the odds that a document is worse than grade k are those of its summed weights less
+threshold k. The bands carry what all telling words have in common, the stems what sets
+one apart. The result is the expected grade, 0 for clean text.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ PRIOR_PLACES = 10.0
 BANDS = (2.0, 3.0, 4.0)
 #: Sums over a text are divided by its number of different words to this power, as long texts hold more words of any band.
 LENGTH_POWER = 0.25
+#: Scale of the stems' counts beside those of the bands: the smaller, the more documents a stem needs for a weight of its own.
+STEM_SCALE = 0.5
 #: Documents with at least this expected grade are rejected.
 REJECT_FROM = 0.5
 
@@ -111,7 +116,26 @@ class StemCounts:
         return found
 
 
-def fit_grades(features: np.ndarray, grades: np.ndarray, steps: int = 800, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class SparseRows:
+    """A matrix given by the places and values of its entries, for products with vectors."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    shape: tuple[int, int]
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * vector[self.column], self.shape[0])
+
+    @property
+    def T(self) -> SparseRows:
+        return SparseRows(self.column, self.row, self.value, self.shape[::-1])
+
+
+def fit_grades(
+    features: np.ndarray | SparseRows, grades: np.ndarray, steps: int = 400, ridge: float = 1e-4
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for grades 0, 1, ..., by gradient descent on the likelihood."""
     above = np.arange(grades.max())
     value = np.concatenate([np.zeros(features.shape[1]), [0.0], np.zeros(len(above) - 1)])
@@ -132,7 +156,7 @@ def fit_grades(features: np.ndarray, grades: np.ndarray, steps: int = 800, ridge
         to_thresholds = by_threshold.mean(axis=0)
         tails = np.cumsum(to_thresholds[::-1])[::-1]
         ascent = np.concatenate(
-            [-features.T @ by_threshold.sum(axis=1) / len(row) - ridge * value[:width], tails[:1], tails[1:] * gaps]
+            [-(features.T @ by_threshold.sum(axis=1)) / len(row) - ridge * value[:width], tails[:1], tails[1:] * gaps]
         )
         mean, square = 0.9 * mean + 0.1 * ascent, 0.99 * square + 0.01 * ascent**2
         value = value + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -156,19 +180,25 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     if not all(any(found for found, t in zip(places, toxic) if t == side) for side in (True, False)):
         return SeverityModel({}, [50.0])
     stem_counts = StemCounts(places, toxic)
-    telling = np.zeros((len(places), len(BANDS)))
+    amount, entries = np.zeros(len(places)), []
     for i, found in enumerate(places):
         path = stem_counts.path[[stem_counts.row[p.split(b" ", 1)[0]] for p in found]] if found else stem_counts.path[:0]
-        telling[i] = np.bincount(stem_counts.bands(path, int(toxic[i]))[:, -1], minlength=len(BANDS) + 1)[1:]
-    amount = telling.sum(axis=1)
+        band = stem_counts.bands(path, int(toxic[i]))[:, -1]
+        amount[i] = (band > 0).sum()
+        stem = path[band > 0]
+        for numbers, first, scale in ((band[band > 0], 0, 1.0), (stem[stem > 0], len(BANDS) + 1, STEM_SCALE)):
+            column, times = np.unique(numbers, return_counts=True)
+            entries.append((np.full(len(column), i), first + column, scale * times / max(len(found), 1) ** LENGTH_POWER))
     grades = toxic.astype(int) + (toxic & (amount > np.median(amount[toxic])))
-    sizes = np.array([max(len(found), 1) for found in places])
-    by_band, thresholds = fit_grades(telling / sizes[:, None] ** LENGTH_POWER, grades)
+    features = SparseRows(*map(np.concatenate, zip(*entries)), (len(places), len(BANDS) + 1 + stem_counts.seen.shape[1]))
+    fitted, thresholds = fit_grades(features, grades)
+    by_band, by_stem = fitted[: len(BANDS) + 1], fitted[len(BANDS) + 1 :] * STEM_SCALE
     bands = stem_counts.bands(stem_counts.path)
-    shorter = np.concatenate([np.zeros((len(bands), 1), np.int64), bands[:, :-1]], axis=1)
-    words, by_band = list(stem_counts.row), [0.0, *by_band.tolist()]
-    # A stem in the band of the next shorter one needs no weight of its own.
-    weights = {stems(words[i])[level]: by_band[bands[i, level]] for i, level in np.argwhere(bands != shorter).tolist()}
+    summed = np.where(bands > 0, by_band[bands] + np.cumsum(by_stem[stem_counts.path], axis=1), 0.0).round(3)
+    shorter = np.concatenate([np.zeros((len(summed), 1)), summed[:, :-1]], axis=1)
+    words = list(stem_counts.row)
+    # A stem that weighs the same as the next shorter one needs no entry.
+    weights = {stems(words[i])[level]: float(summed[i, level]) for i, level in np.argwhere(summed != shorter).tolist()}
     return SeverityModel(weights, thresholds.tolist())
 
 
