@@ -103,6 +103,10 @@ OTHER_WORDING = [
 ]
 #: Every template has one of these; paragraphs without any are no notices.
 SIGNS = "(?i)licen[cs]|spdx|permission|redistribut|public license|warrant|copyright"
+#: A line break, with the marks of a comment, that only wraps a sentence: no sentence ends before it, and the next line
+#: goes on in lower case, in brackets or with "GNU"; or it stands within the name of a public licence.
+MARKS = r"[ \t\r]*\n[ \t]*(?:[#*;%>]+|//+|--+)?[ \t]*"
+WRAP = rf"(?<=[^\s.!?:;]){MARKS}(?=[a-z(]|GNU\b)|(?<=\b(?:GNU|General|Lesser|Affero|Mozilla|Eclipse|Public)){MARKS}(?=[A-Z])"
 HASHED_FEATURES = 4096
 #: The share of a paragraph's or template's word pairs, whichever has fewer, that the two must have in common.
 LEAST_OVERLAP = 0.6
@@ -150,9 +154,10 @@ def fit_families(spark: SparkSession) -> tuple[LogisticRegressionModel, float]:
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
-    """The paragraphs (lines) that speak of licences or rights, with their licence family.
+    """The paragraphs that speak of licences or rights, with their licence family.
 
-    Returns ``doc_id``, ``paragraph`` (its number in the text, from 0), ``license``
+    A paragraph is a line, or several that one sentence is wrapped over. Returns
+    ``doc_id``, ``paragraph`` (its number in the text, from 0), ``license``
     (a family or ``unknown``), ``probability`` of the most likely family, ``overlap``
     with its templates and ``text``. Null and empty texts have no paragraphs.
     """
@@ -160,7 +165,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     model, least = fit_families(spark)
     paragraphs = (
         docs.where(F.col("text").rlike(SIGNS))
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+        .select("doc_id", F.posexplode(F.split(F.regexp_replace("text", WRAP, " "), "\n")).alias("paragraph", "text"))
         .where(F.col("text").rlike(SIGNS))
     )
     chances = F.slice(vector_to_array("probability"), 2, len(TEMPLATES))
