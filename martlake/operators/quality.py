@@ -73,7 +73,7 @@ def duplicate_deliveries(transactions: DataFrame) -> DataFrame:
         "first_ingested_at",
         "last_ingested_at",
         (F.col("_contents") > 1).alias("corrected"),
-    ).orderBy("order_id")
+    )
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -109,7 +109,7 @@ def load_rejects(transactions: DataFrame) -> DataFrame:
     """Orders whose latest delivery the fact drops, with the reason."""
     current = latest_deliveries(transactions.select(RAW_TX_COLUMNS))
     r = current.select("order_id", "ingested_at", reject_reason().alias("reason"))
-    return r.where(F.col("reason").isNotNull()).orderBy("order_id")
+    return r.where(F.col("reason").isNotNull())
 
 
 def late_arrivals(transactions: DataFrame, max_days: int = 7) -> DataFrame:
@@ -120,7 +120,6 @@ def late_arrivals(transactions: DataFrame, max_days: int = 7) -> DataFrame:
         d.withColumn("days_late", late)
         .where(F.col("days_late") > F.lit(max_days))
         .distinct()
-        .orderBy(*_KEYED)
     )
 
 
@@ -170,7 +169,7 @@ def pricing_mismatches(transactions: DataFrame, products: DataFrame) -> DataFram
     )
     return j.where(bad).select(
         "order_id", "product_id", "unit_price", "catalog_price", "revenue", "expected_revenue", "cost", "expected_cost"
-    ).orderBy("order_id")
+    )
 
 
 def acquisition_after_first_order(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -181,7 +180,6 @@ def acquisition_after_first_order(fact: DataFrame, customers: DataFrame) -> Data
         j.where(F.col("first_order") < F.col("acquisition_date"))
         .select("customer_id", "acquisition_date", "first_order",
                 F.datediff("acquisition_date", "first_order").alias("days_early"))
-        .orderBy("customer_id")
     )
 
 
@@ -189,7 +187,7 @@ def customers_without_orders(fact: DataFrame, customers: DataFrame) -> DataFrame
     """Dimension customers with no fact row."""
     buyers = fact.select("customer_id").distinct()
     cols = ["customer_id", "customer_name", "region", "segment", "acquisition_date"]
-    return customers.select(cols).join(buyers, "customer_id", "left_anti").orderBy("customer_id")
+    return customers.select(cols).join(buyers, "customer_id", "left_anti")
 
 
 def fact_dimension_label_mismatch(fact: DataFrame, customers: DataFrame) -> DataFrame:

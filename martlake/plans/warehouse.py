@@ -68,8 +68,12 @@ def catalog_name(spark: SparkSession, name: str) -> str:
 def write_table(df: DataFrame, location: str, name: str, register: bool = True) -> None:
     """Replace table ``name`` under ``location`` with ``df`` (the fact partitioned by year)."""
     path = table_path(location, name)
+    by_year = PARTITION_COLUMN in df.columns and name == FACT
+    if by_year:
+        # Otherwise every task would write a small file for each year.
+        df = df.hint("rebalance", PARTITION_COLUMN)
     writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
-    if PARTITION_COLUMN in df.columns and name in (FACT,):
+    if by_year:
         writer = writer.partitionBy(PARTITION_COLUMN)
     if register:
         spark = df.sparkSession
