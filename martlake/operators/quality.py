@@ -21,8 +21,6 @@ from martlake.operators.etl import (
     latest_deliveries,
 )
 
-_KEYED = ["order_id", "ingested_at"]
-
 
 def deliveries(transactions: DataFrame) -> DataFrame:
     """Distinct rows of the feed: an exact resend counts once."""
