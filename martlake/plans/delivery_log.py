@@ -18,6 +18,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import etl
@@ -32,12 +33,15 @@ def append_batch(location: str, batch: DataFrame, name: str | None = None) -> No
     latest.write.mode("overwrite").parquet(os.path.join(location, LOG, f"batch={name or uuid.uuid4().hex}"))
 
 
-def stored_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    """All rows of the log: the latest delivery of each order in every batch."""
+def stored_deliveries(spark: SparkSession, location: str, other_than: str | None = None) -> DataFrame:
+    """All rows of the log, or of its other batches: the latest delivery of each order in every batch."""
     path = os.path.join(location, LOG)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schemas.RAW_TRANSACTIONS)
-    return spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path).select(etl.RAW_TX_COLUMNS)
+    rows = spark.read.schema(f"{schemas.RAW_TRANSACTIONS.toDDL()}, batch string").parquet(path)
+    if other_than is not None:
+        rows = rows.where(F.col("batch") != other_than)
+    return rows.select(etl.RAW_TX_COLUMNS)
 
 
 def read_batch(spark: SparkSession, location: str, name: str) -> DataFrame:

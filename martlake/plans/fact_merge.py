@@ -2,8 +2,8 @@
 
 A batch first goes to the delivery log (``delivery_log``), which keeps the latest delivery of
 every order per batch, then into ``fact_transactions``, partitioned by order year. The log tells
-which deliveries of a batch are the newest of their orders and in which years older ones stand.
-The other years are neither read nor written.
+which orders of a batch came before and in which years they stand. Only these years are written
+again; other years of the batch get further files, and the rest is neither read nor written.
 
 A finished merge is recorded with its years under the batch's name, so a repeated batch is not
 merged twice. If a merge was stopped half-way, the next one finds a batch in the log without a
@@ -25,6 +25,8 @@ from martlake.plans import delivery_log
 from martlake.plans.warehouse import FACT, PARTITION_COLUMN, path_exists, read_table, table_path, write_table
 
 MERGED = "merged"
+RETURNED = "returned"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def batches_in(spark: SparkSession, folder: str) -> set[str]:
@@ -37,30 +39,58 @@ def batches_in(spark: SparkSession, folder: str) -> set[str]:
     return {name.removeprefix("batch=") for name in names if path_exists(spark, os.path.join(folder, name, "_SUCCESS"))}
 
 
-def newest_deliveries(spark: SparkSession, location: str, name: str) -> tuple[DataFrame, list[int]]:
-    """The batch's deliveries that are the newest of their orders, and all years in which these orders have stood."""
-    batch = delivery_log.read_batch(spark, location, name)
-    versions = delivery_log.stored_deliveries(spark, location).select("order_id", "order_date", "ingested_at")
-    versions = versions.join(batch.select("order_id"), "order_id", "left_semi")
-    years = [r[0] for r in versions.select(F.year("order_date")).distinct().collect() if r[0] is not None]
-    newest = versions.groupBy(F.col("order_id").alias("_order")).agg(F.max("ingested_at").alias("_newest"))
-    same = (F.col("order_id") == F.col("_order")) & (F.col("ingested_at") == F.col("_newest"))
-    return batch.join(newest, same, "left_semi"), sorted(years)
-
-
-def rewrite_years(spark: SparkSession, location: str, winners: DataFrame, years: list[int]) -> None:
-    """Replace these years of the fact by their other orders and the winning deliveries."""
-    stored = read_table(spark, location, FACT).where(F.col(PARTITION_COLUMN).isin(years))
-    rows = stored.join(winners.select("order_id"), "order_id", "left_anti").select(etl.FACT_COLUMNS)
-    path = table_path(location, FACT)
-    writer = rows.unionByName(etl.fact_rows(winners)).hint("rebalance", PARTITION_COLUMN).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(path)
-    # A year that lost its last order got no new files, so its old ones are still there.
-    left = read_table(spark, location, FACT).where(F.col(PARTITION_COLUMN).isin(years))
-    gone = left.join(winners.select("order_id", F.col("ingested_at").alias("_newest")), "order_id")
-    for (year,) in gone.where("ingested_at < _newest").select(PARTITION_COLUMN).distinct().collect():
-        nothing = spark.createDataFrame([], schemas.FACT_TRANSACTIONS).drop(PARTITION_COLUMN)
-        nothing.write.mode("overwrite").parquet(os.path.join(path, f"{PARTITION_COLUMN}={year}"))
+def find_returned(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The batch's orders that other batches hold too, with their newest delivery and all years there.
+
+    They are stored, as the merge reads them several times: in most feeds they are few, and Spark
+    then sends them to the stored rows instead of moving those.
+    """
+    versions = delivery_log.stored_deliveries(spark, location, other_than=name)
+    versions = versions.select("order_id", F.year("order_date").alias("year"), F.col("ingested_at").alias("_other"))
+    batch = delivery_log.read_batch(spark, location, name).select("order_id", "ingested_at")
+    returned = batch.join(versions, "order_id").groupBy("order_id", "ingested_at")
+    path = os.path.join(location, RETURNED, f"batch={name}")
+    found = returned.agg(F.max("_other").alias("other"), F.collect_set("year").alias("years"))
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema("order_id string, ingested_at timestamp_ntz, other timestamp_ntz, years array<int>").parquet(path)
+
+
+def write_years(rows: DataFrame, path: str, mode: str, replaces: str = "dynamic") -> None:
+    """Write fact rows by order year as they come: neither moved nor sorted, with a file open for each year."""
+    spark = rows.sparkSession
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, "16")
+    try:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", replaces)
+        writer.partitionBy(PARTITION_COLUMN).parquet(path)
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
+def update_years(spark: SparkSession, location: str, name: str) -> list[int]:
+    """Put the batch's winning deliveries in place of their orders' earlier rows; returns the years of both.
+
+    Only years that hold earlier rows are written again; the others get further files.
+    """
+    path, batch = table_path(location, FACT), delivery_log.read_batch(spark, location, name)
+    returned = find_returned(spark, location, name)
+    replaced = returned.where("ingested_at >= other").select("order_id", F.col("ingested_at").alias("_newest"))
+    winners = etl.fact_rows(batch.join(returned.where("ingested_at < other"), "order_id", "left_anti"))
+    earlier = {r[0] for r in returned.select(F.explode("years")).distinct().collect()}
+    years = earlier | {r[0] for r in batch.select(F.year("order_date")).distinct().collect() if r[0] is not None}
+    held = F.col(PARTITION_COLUMN).isin(sorted(earlier))
+    if earlier:
+        stored = read_table(spark, location, FACT).where(held)
+        kept = stored.join(replaced, "order_id", "left_anti").select(etl.FACT_COLUMNS)
+        write_years(kept.unionByName(winners.where(held)), path, "overwrite")
+        # A year that lost its last order got no new files, so its old ones are still there.
+        gone = read_table(spark, location, FACT).where(held).join(replaced, "order_id").where("ingested_at < _newest")
+        for (year,) in gone.select(PARTITION_COLUMN).distinct().collect():
+            nothing = spark.createDataFrame([], schemas.FACT_TRANSACTIONS).drop(PARTITION_COLUMN)
+            nothing.write.mode("overwrite").parquet(os.path.join(path, f"{PARTITION_COLUMN}={year}"))
+    if years - earlier:
+        write_years(winners.where(~held), path, "append")
+    return sorted(years)
 
 
 def merge_batch(location: str, batch: DataFrame, name: str | None = None) -> list[int]:
@@ -71,14 +101,17 @@ def merge_batch(location: str, batch: DataFrame, name: str | None = None) -> lis
     done = batches_in(spark, merged)
     if name in done:
         return [r[0] for r in spark.read.schema("year int").parquet(record).collect()]
-    stopped = batches_in(spark, log) - done
+    logged = batches_in(spark, log)
     delivery_log.append_batch(location, batch, name)
-    winners, years = newest_deliveries(spark, location, name)
-    if stopped or not done:
-        write_table(delivery_log.read_fact(spark, location), location, FACT, register=False)
+    if done and not logged - done:
+        years = update_years(spark, location, name)
+    else:
+        if logged - {name}:
+            write_table(delivery_log.read_fact(spark, location), location, FACT, register=False)
+        else:  # the log has one delivery of each order already
+            rows = etl.fact_rows(delivery_log.read_batch(spark, location, name))
+            write_years(rows, table_path(location, FACT), "overwrite", "static")
         years = [r[0] for r in read_fact(spark, location).select(PARTITION_COLUMN).distinct().collect()]
-    elif years:
-        rewrite_years(spark, location, winners, years)
     spark.createDataFrame([(year,) for year in years], "year int").write.mode("overwrite").parquet(record)
     return years
 

@@ -171,6 +171,17 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, tiny_dir):
     assert "PartitionFilters: [isnotnull(order_year" in plan
 
 
+def test_new_orders_only_add_files(spark, tiny_dir):
+    location, path = _new_dir(), "fact_transactions/order_year=2022"
+    orders = etl.latest_deliveries(tables.read_transactions(spark, tiny_dir)).where("year(order_date) = 2022")
+    first = F.crc32("order_id") % 2 == 0
+    fact_merge.merge_batch(location, orders.where(first), "first")
+    before = {n for n in os.listdir(os.path.join(location, path)) if n.endswith(".parquet")}
+    assert fact_merge.merge_batch(location, orders.where(~first), "second") == [2022]
+    assert before and before < set(os.listdir(os.path.join(location, path)))
+    assert rows_of(fact_merge.read_fact(spark, location)) == rows_of(etl.fact_rows(orders))
+
+
 def test_creating_a_warehouse_clears_the_earlier_location(spark, tiny_dir):
     raw = {n: tables.read_table(spark, tiny_dir, n) for n in schemas.RAW_TABLES}
     first, second = _new_dir(), _new_dir()
