@@ -37,6 +37,7 @@ HOURS_DDL = (
     "window_start timestamp_ntz, rows bigint, deliveries bigint, orders bigint, late_rows bigint, "
     "revenue decimal(38,2), ingest_month string"
 )
+ROWS_IN_PART = 250_000
 HOUR_COLUMNS = ["window_start", "rows", "deliveries", "orders", "late_rows", "revenue"]
 
 
@@ -50,16 +51,27 @@ def delivery_keys(rows: DataFrame, late_days: int = 7) -> DataFrame:
     return rows.groupBy(hour.alias("hour"), "order_id", "ingested_at").agg(F.count(F.lit(1)).alias("copies"), F.max(late).alias("late"), F.max("revenue").alias("revenue"))
 
 
+def spread(rows: DataFrame, count: int, *columns: str) -> DataFrame:
+    """The rows in order of these columns, in parts of a bounded size: a task's memory does not grow with the feed."""
+    return rows.repartitionByRange(count // ROWS_IN_PART + 1, *columns)
+
+
 def hourly_from_keys(keys: DataFrame) -> DataFrame:
     """Hourly measures from per-delivery rows (which may repeat across batches)."""
     per_delivery = keys.groupBy("hour", "order_id", "ingested_at").agg(
         F.sum("copies").alias("copies"), F.max("late").alias("late"), F.max("revenue").alias("revenue")
     )
-    return per_delivery.groupBy(F.col("hour").alias("window_start")).agg(
-        F.sum("copies").alias("rows"),
+    per_order = per_delivery.groupBy("hour", "order_id").agg(
+        F.sum("copies").alias("copies"),
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("order_id").alias("orders"),
         F.count_if("late").alias("late_rows"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return per_order.groupBy(F.col("hour").alias("window_start")).agg(
+        F.sum("copies").alias("rows"),
+        F.sum("deliveries").alias("deliveries"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("late_rows").alias("late_rows"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
     )
 
@@ -82,12 +94,14 @@ def apply_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id:
     partials_path = os.path.join(location, "partials")
     hours_path = os.path.join(location, "hours")
     staging = os.path.join(location, "_staging")
-    keys = delivery_keys(batch, late_days).withColumns(
+    # The copies of a delivery meet in one part, and even an hour with most of the rows is dealt out.
+    rows = batch.select("order_id", "ingested_at", "order_date", "revenue")
+    rows = spread(rows, batch.count(), "ingested_at", "order_id")
+    keys = delivery_keys(rows, late_days).withColumns(
         {"batch_id": F.lit(int(batch_id)).cast("bigint"), "ingest_month": F.substring(F.col("hour").cast("string"), 1, 7)}
     )
     (
-        keys.repartition("ingest_month", "hour")
-        .sortWithinPartitions("hour")
+        keys.sortWithinPartitions("ingest_month", "batch_id", "hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_month", "batch_id")
@@ -100,9 +114,11 @@ def apply_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id:
     if not months:
         return
     touched = mine.select("hour").distinct()
-    fresh = hourly_from_keys(
-        partials.where(F.col("ingest_month").isin(months)).join(touched, "hour", "left_semi")
-    ).withColumn("ingest_month", F.substring(F.col("window_start").cast("string"), 1, 7))
+    stored = partials.where(F.col("ingest_month").isin(months))
+    affected = spread(stored.join(touched, "hour", "left_semi"), stored.count(), "hour", "order_id")
+    fresh = hourly_from_keys(affected).withColumn(
+        "ingest_month", F.substring(F.col("window_start").cast("string"), 1, 7)
+    )
     merged = fresh
     if path_exists(spark, hours_path):
         kept = (

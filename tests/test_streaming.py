@@ -175,6 +175,21 @@ def test_hourly_monitor_stream_equals_batch_and_replays_once(spark, tiny_dir):
     assert 0 < closed.count() < len(expected)
 
 
+def test_an_hour_with_all_deliveries_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(ingest_monitor, "ROWS_IN_PART", 100, raising=False)
+    # Deliveries made up for this test: 1,000 orders within one hour, each sent twice.
+    types = {f.name: f.dataType.simpleString() for f in schemas.RAW_TRANSACTIONS.fields}
+    known = {"order_id": "cast(id % 1000 AS string)", "revenue": "cast(2 AS decimal(18,2))"}
+    known["ingested_at"] = "timestamp_ntz '2022-01-01 05:00:00' + make_dt_interval(0, 0, 0, id % 1000)"
+    rows = spark.range(2000).selectExpr(*[f"{known.get(n, f'cast(NULL AS {kind})')} AS {n}" for n, kind in types.items()])
+    location = _new_dir()
+    ingest_monitor.apply_batch(spark, location, rows, 0)
+    parts = spark.read.parquet(os.path.join(location, "partials")).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in parts) == 1000 and max(r["count"] for r in parts) <= 200
+    (hour,) = ingest_monitor.read_hours(spark, location, include_open=True).collect()
+    assert tuple(hour)[1:] == (2000, 1000, 1000, 0, 2000)
+
+
 def test_csv_landing_processes_each_file_once(spark, sf_dir):
     lines = tables.read_csv_lines(spark, sf_dir)
     files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
