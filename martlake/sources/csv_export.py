@@ -32,6 +32,8 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+ROWS_IN_FILE = 500_000
+
 # A quoted empty field ("") reads as this marker and is turned back into ''; an
 # unquoted empty field is NULL. Spark would otherwise read both as NULL.
 EMPTY_MARK = "\u0000"
@@ -54,8 +56,11 @@ def csv_folder(folder: str, name: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path`` with ``df``'s rows."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Replace the CSV folder at ``path`` with ``df``'s rows.
+
+    A file whose fields may hold line breaks is read by one task, so files have a bounded number of rows.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_IN_FILE).csv(path)
 
 
 def write_raw_csv(tables: dict[str, DataFrame], folder: str) -> DataFrame:

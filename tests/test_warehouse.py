@@ -182,6 +182,14 @@ def test_new_orders_only_add_files(spark, tiny_dir):
     assert rows_of(fact_merge.read_fact(spark, location)) == rows_of(etl.fact_rows(orders))
 
 
+def test_exported_files_have_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(csv_export, "ROWS_IN_FILE", 100, raising=False)
+    path = os.path.join(_new_dir(), "numbers")
+    csv_export.write_csv(spark.range(1000).selectExpr("id", "'line\\nbreak' AS text").coalesce(1), path)
+    found = spark.read.options(**csv_export.READ_OPTIONS).csv(path).groupBy(F.input_file_name()).count().collect()
+    assert [r["count"] for r in found] == [100] * 10
+
+
 def test_creating_a_warehouse_clears_the_earlier_location(spark, tiny_dir):
     raw = {n: tables.read_table(spark, tiny_dir, n) for n in schemas.RAW_TABLES}
     first, second = _new_dir(), _new_dir()
