@@ -62,6 +62,21 @@ def test_monthly_trend_stream_equals_batch(spark, tiny_dir):
     assert rows_of(fact_stream.read_monthly(spark, location)) == sql_rows(duck(tiny_dir), revenue.MONTHLY_REVENUE_SQL)
 
 
+@pytest.mark.parametrize("start", [fact_stream.start_fact_stream])
+def test_streamed_new_orders_only_add_files(spark, tiny_dir, start):
+    orders = etl.latest_deliveries(tables.read_transactions(spark, tiny_dir)).where("year(order_date) = 2022")
+    landing, location = _new_dir(), _new_dir()
+    files = []
+    for part in (0, 1):
+        orders.where(F.crc32("order_id") % 2 == part).coalesce(1).write.mode("append").parquet(landing)
+        src = streams.stream_parquet(spark, landing, schemas.RAW_TRANSACTIONS)
+        _run(start(src, location, os.path.join(location, "_cp"), available_now=True))
+        found = os.listdir(os.path.join(location, "fact_transactions", "order_year=2022"))
+        files.append({n for n in found if n.endswith(".parquet")})
+    assert files[0] and files[0] < files[1]
+    assert rows_of(fact_merge.read_fact(spark, location)) == rows_of(etl.fact_rows(orders))
+
+
 def test_tier_changes_in_small_batches_with_a_restart_and_a_repeated_batch(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(tier_changes, "BATCHES_IN_BLOCK", 2)
     tx = tables.read_transactions(spark, tiny_dir)
