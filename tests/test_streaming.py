@@ -62,7 +62,7 @@ def test_monthly_trend_stream_equals_batch(spark, tiny_dir):
     assert rows_of(fact_stream.read_monthly(spark, location)) == sql_rows(duck(tiny_dir), revenue.MONTHLY_REVENUE_SQL)
 
 
-@pytest.mark.parametrize("start", [fact_stream.start_fact_stream])
+@pytest.mark.parametrize("start", [fact_stream.start_fact_stream, fact_stream.start_monthly_revenue_stream])
 def test_streamed_new_orders_only_add_files(spark, tiny_dir, start):
     orders = etl.latest_deliveries(tables.read_transactions(spark, tiny_dir)).where("year(order_date) = 2022")
     landing, location = _new_dir(), _new_dir()
