@@ -19,7 +19,11 @@ TIERS = ("High Value", "Medium Value", "Low Value")
 
 
 def customer_totals(fact: DataFrame) -> DataFrame:
-    """One row per fact customer: first/last order date, lines, revenue, profit."""
+    """One row per fact customer: first/last order date, lines, revenue, profit.
+
+    Analyses that start from these rows take them as ``totals``, so that a job
+    running several of them can store the rows once.
+    """
     return fact.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
@@ -36,15 +40,19 @@ def value_tier(total_revenue, high=5000, medium=1000):
     )
 
 
-def customer_lifetime_value(fact: DataFrame, customers: DataFrame, high=5000, medium=1000) -> DataFrame:
+def customer_lifetime_value(
+    fact: DataFrame, customers: DataFrame, high=5000, medium=1000, totals: DataFrame | None = None
+) -> DataFrame:
     """Per customer with fact rows and a dimension row: span, orders, revenue, profit,
     annualised revenue and value tier (strictly above ``high`` / ``medium``)."""
-    t = customer_totals(fact).join(customers.select("customer_id", "region", "segment"), "customer_id")
+    t = customer_totals(fact) if totals is None else totals
+    t = t.join(customers.select("customer_id", "region", "segment"), "customer_id")
     lifetime = F.datediff("last_order", "first_order")
     annualised = F.when(lifetime == 0, F.col("total_revenue")).otherwise(
         rounded_ratio(F.col("total_revenue") * 365, lifetime, 2, HALF_UP)
     )
-    return t.select(
+    # Sorted first: a sort reads its input twice, and the ratios are the costly part.
+    return t.orderBy(F.desc("total_revenue"), "customer_id").select(
         "customer_id",
         "first_order",
         "last_order",
@@ -57,13 +65,13 @@ def customer_lifetime_value(fact: DataFrame, customers: DataFrame, high=5000, me
         "segment",
         annualised.cast("decimal(38,2)").alias("annualised_revenue"),
         value_tier("total_revenue", high, medium).alias("value_tier"),
-    ).orderBy(F.desc("total_revenue"), "customer_id")
+    )
 
 
-def clv_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def clv_by_segment(fact: DataFrame, customers: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per dimension segment: buying customers, mean and largest customer revenue, total."""
-    per = fact.groupBy("customer_id").agg(F.sum("revenue").alias("clv"))
-    j = per.join(customers.select("customer_id", "segment"), "customer_id")
+    per = customer_totals(fact) if totals is None else totals
+    j = per.withColumnRenamed("total_revenue", "clv").join(customers.select("customer_id", "segment"), "customer_id")
     g = j.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         money_sum("clv").alias("segment_total_revenue"),
@@ -78,15 +86,17 @@ def clv_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
     ).orderBy(F.desc("avg_clv"), "segment")
 
 
-def high_value_profile(fact: DataFrame, customers: DataFrame, threshold=5000) -> DataFrame:
+def high_value_profile(
+    fact: DataFrame, customers: DataFrame, threshold=5000, totals: DataFrame | None = None
+) -> DataFrame:
     """Per dimension (region, segment): customers above ``threshold``, their mean line
     revenue and their row-weighted mean lifetime revenue.
 
     With per-customer total T and line count n, the mean over their lines of
     the line's customer total is sum(T*n) / sum(n): the fact is read once.
     """
-    per = fact.groupBy("customer_id").agg(F.sum("revenue").alias("clv"), F.count(F.lit(1)).alias("lines"))
-    high = per.where(F.col("clv") > F.lit(threshold))
+    per = customer_totals(fact) if totals is None else totals
+    high = per.withColumnRenamed("total_revenue", "clv").where(F.col("clv") > F.lit(threshold))
     j = high.join(customers.select("customer_id", "region", "segment"), "customer_id")
     g = j.groupBy("region", "segment").agg(
         F.count(F.lit(1)).alias("high_value_customers"),

@@ -16,33 +16,46 @@ from pyspark.sql import functions as F
 
 from martlake.functions.numeric import HALF_UP, money_sum, rounded_ratio
 from martlake.functions.numeric import rounded_ratio_sql as R
+from martlake.operators.clv import customer_totals
 from martlake.operators.etl import FACT_TRANSACTIONS_SQL
 
 
+def month_lines(fact: DataFrame) -> DataFrame:
+    """One row per (customer, year_month) with its line count.
+
+    Analyses that start from these rows take them as ``months``, so that a job
+    running several of them can store the rows once.
+    """
+    return fact.groupBy("customer_id", "year_month").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def with_cohort(months: DataFrame, *keys: str) -> DataFrame:
+    """Customers' months with the cohort_month of each (first year_month within ``keys``)."""
+    return months.withColumn("cohort_month", F.min("year_month").over(Window.partitionBy(*keys, "customer_id")))
+
+
 def customer_months(fact: DataFrame, *keys: str) -> DataFrame:
-    """One row per (keys, customer, year_month): line count and revenue, with the
-    customer's cohort_month (first year_month within ``keys``)."""
+    """One row per (keys, customer, year_month): line count, revenue and the customer's cohort_month."""
     cm = fact.groupBy(*keys, "customer_id", "year_month").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")
     )
-    first = F.min("year_month").over(Window.partitionBy(*keys, "customer_id"))
-    return cm.withColumn("cohort_month", first)
+    return with_cohort(cm, *keys)
 
 
-def cohort_counts(fact: DataFrame, *keys: str) -> DataFrame:
+def cohort_counts(fact: DataFrame, *keys: str, months: DataFrame | None = None) -> DataFrame:
     """Active customers per (keys, cohort_month, activity_month) and the cohort size."""
+    active = customer_months(fact, *keys) if months is None else with_cohort(months, *keys)
     counts = (
-        customer_months(fact, *keys)
-        .groupBy(*keys, "cohort_month", F.col("year_month").alias("activity_month"))
+        active.groupBy(*keys, "cohort_month", F.col("year_month").alias("activity_month"))
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
     size = F.max("active_customers").over(Window.partitionBy(*keys, "cohort_month"))
     return counts.withColumn("cohort_size", size)
 
 
-def cohort_retention(fact: DataFrame, *keys: str) -> DataFrame:
+def cohort_retention(fact: DataFrame, *keys: str, months: DataFrame | None = None) -> DataFrame:
     """Per (cohort_month, activity_month): cohort size, active members and retention %."""
-    c = cohort_counts(fact, *keys)
+    c = cohort_counts(fact, *keys, months=months)
     rate = rounded_ratio(F.col("active_customers") * 100, "cohort_size", 2, HALF_UP, num_scale=0)
     return c.select(
         *keys, "cohort_month", "activity_month", "cohort_size", "active_customers", rate.alias("retention_rate_pct")
@@ -85,9 +98,9 @@ def new_vs_returning_revenue(fact: DataFrame) -> DataFrame:
     ).orderBy("year_month")
 
 
-def repeat_purchase_rate(fact: DataFrame) -> DataFrame:
+def repeat_purchase_rate(fact: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Share of each month's customers with more than one line in that same month."""
-    per = fact.groupBy("year_month", "customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    per = month_lines(fact) if months is None else months
     g = per.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("total_customers"), F.count_if(F.col("lines") > 1).alias("repeat_customers")
     )
@@ -95,17 +108,15 @@ def repeat_purchase_rate(fact: DataFrame) -> DataFrame:
     return g.withColumn("repeat_rate_pct", rate).orderBy("year_month")
 
 
-def order_intervals(fact: DataFrame, min_gaps: int = 2) -> DataFrame:
+def order_intervals(fact: DataFrame, min_gaps: int = 2, totals: DataFrame | None = None) -> DataFrame:
     """Mean days between consecutive orders for customers with at least ``min_gaps`` gaps.
 
     Consecutive gaps of the date-sorted rows add up to last - first, so the
     mean is (last - first) / (rows - 1): one aggregate, no per-customer sort.
     """
-    per = fact.groupBy("customer_id").agg(
-        F.min("order_date").alias("first"), F.max("order_date").alias("last"), F.count(F.lit(1)).alias("lines")
-    )
+    per = customer_totals(fact) if totals is None else totals
     gaps = F.col("lines") - 1
-    avg = rounded_ratio(F.datediff("last", "first"), gaps, 1, HALF_UP, num_scale=0)
+    avg = rounded_ratio(F.datediff("last_order", "first_order"), gaps, 1, HALF_UP, num_scale=0)
     return (
         per.where(gaps >= F.lit(min_gaps))
         .select("customer_id", avg.alias("avg_days_between_orders"))

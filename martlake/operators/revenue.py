@@ -56,16 +56,24 @@ def per_product(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.groupBy("product_id", *keys).agg(*_line_measures())
 
 
-def monthly_revenue(fact: DataFrame) -> DataFrame:
-    """Per year_month: orders, buying customers, revenue, profit, mean margin, order value."""
-    g = fact.groupBy("year_month").agg(
+def monthly_revenue(fact: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Per year_month: orders, buying customers, revenue, profit, mean margin, order value.
+
+    With ``months`` (see ``cohorts.month_lines``) customers are counted there, and the
+    fact's lines are summed up where they are read.
+    """
+    measures = [
         F.count(F.lit(1)).alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         money_sum("revenue").alias("total_revenue"),
         money_sum("profit").alias("total_profit"),
         F.sum("profit_margin").alias("margin_sum"),
         F.count("profit_margin").alias("margin_n"),
-    )
+    ]
+    if months is None:
+        g = fact.groupBy("year_month").agg(F.count_distinct("customer_id").alias("unique_customers"), *measures)
+    else:
+        buyers = months.groupBy("year_month").agg(F.count("customer_id").alias("unique_customers"))
+        g = fact.groupBy("year_month").agg(*measures).join(buyers, "year_month")
     return g.select(
         "year_month",
         "total_orders",

@@ -22,11 +22,18 @@ from pyspark.sql import functions as F
 from martlake import schemas
 from martlake.operators import etl
 from martlake.plans import delivery_log
-from martlake.plans.warehouse import FACT, PARTITION_COLUMN, path_exists, read_table, table_path, write_table
+from martlake.plans.warehouse import (
+    FACT,
+    PARTITION_COLUMN,
+    a_file_open_for_each_year,
+    path_exists,
+    read_table,
+    table_path,
+    write_table,
+)
 
 MERGED = "merged"
 RETURNED = "returned"
-OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def batches_in(spark: SparkSession, folder: str) -> set[str]:
@@ -56,15 +63,10 @@ def find_returned(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def write_years(rows: DataFrame, path: str, mode: str, replaces: str = "dynamic") -> None:
-    """Write fact rows by order year as they come: neither moved nor sorted, with a file open for each year."""
-    spark = rows.sparkSession
-    before = spark.conf.get(OPEN_FILES)
-    spark.conf.set(OPEN_FILES, "16")
-    try:
+    """Write fact rows into the order years at ``path``."""
+    with a_file_open_for_each_year(rows.sparkSession):
         writer = rows.write.mode(mode).option("partitionOverwriteMode", replaces)
         writer.partitionBy(PARTITION_COLUMN).parquet(path)
-    finally:
-        spark.conf.set(OPEN_FILES, before)
 
 
 def update_years(spark: SparkSession, location: str, name: str) -> list[int]:

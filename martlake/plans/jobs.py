@@ -16,23 +16,38 @@ from pyspark.sql import functions as F
 
 from martlake.operators import clv, cohorts, panels, revenue
 from martlake.plans import warehouse
+from martlake.session import work_folder
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, written to a work folder of their own and read from there."""
+    spark = rows.sparkSession
+    path = work_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def standard_analyses(fact: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The twelve warehouse analyses: six on revenue, three on cohorts, three on lifetime value."""
+    """The twelve warehouse analyses: six on revenue, three on cohorts, three on lifetime value.
+
+    Seven of them need the same sums per customer, or lines per customer and month. These are
+    stored first, so that the fact's lines are dealt out by customer once for each, not seven times.
+    """
+    months = _stored(cohorts.month_lines(fact), "customer-months")
+    totals = _stored(clv.customer_totals(fact), "customer-totals")
     return {
-        "monthly_revenue": revenue.monthly_revenue(fact),
+        "monthly_revenue": revenue.monthly_revenue(fact, months),
         "revenue_by_category": revenue.revenue_by_category(fact, products),
         "revenue_by_region_segment": revenue.revenue_by_region_segment(fact),
         "top_products": revenue.top_products(fact, products),
         "quarterly_growth": revenue.quarterly_growth(fact),
         "discount_impact": revenue.discount_impact(fact),
-        "cohort_retention": cohorts.cohort_retention(fact),
-        "repeat_purchase_rate": cohorts.repeat_purchase_rate(fact),
-        "order_intervals": cohorts.order_intervals(fact),
-        "customer_lifetime_value": clv.customer_lifetime_value(fact, customers),
-        "clv_by_segment": clv.clv_by_segment(fact, customers),
-        "high_value_profile": clv.high_value_profile(fact, customers),
+        "cohort_retention": cohorts.cohort_retention(fact, months=months),
+        "repeat_purchase_rate": cohorts.repeat_purchase_rate(fact, months),
+        "order_intervals": cohorts.order_intervals(fact, totals=totals),
+        "customer_lifetime_value": clv.customer_lifetime_value(fact, customers, totals=totals),
+        "clv_by_segment": clv.clv_by_segment(fact, customers, totals),
+        "high_value_profile": clv.high_value_profile(fact, customers, totals=totals),
     }
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ log = logging.getLogger(__name__)
 
 FACT = "fact_transactions"
 PARTITION_COLUMN = "order_year"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 #: Texts that stand for a missing value in raw CSV files.
 NULL_TOKENS = ("NA", "N/A", "null")
 
@@ -65,22 +68,30 @@ def catalog_name(spark: SparkSession, name: str) -> str:
     return f"`{spark.catalog.currentDatabase()}`.{name}"
 
 
+@contextmanager
+def a_file_open_for_each_year(spark: SparkSession) -> Iterator[None]:
+    """Write fact rows by order year as they come, neither moved nor sorted by year."""
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, "16")
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 def write_table(df: DataFrame, location: str, name: str, register: bool = True) -> None:
     """Replace table ``name`` under ``location`` with ``df`` (the fact partitioned by year)."""
     path = table_path(location, name)
-    by_year = PARTITION_COLUMN in df.columns and name == FACT
-    if by_year:
-        # Otherwise every task would write a small file for each year.
-        df = df.hint("rebalance", PARTITION_COLUMN)
+    spark = df.sparkSession
     writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
-    if by_year:
+    if PARTITION_COLUMN in df.columns and name == FACT:
         writer = writer.partitionBy(PARTITION_COLUMN)
-    if register:
-        spark = df.sparkSession
-        spark.sql(f"DROP TABLE IF EXISTS {catalog_name(spark, name)}")
-        writer.option("path", path).saveAsTable(catalog_name(spark, name))
-    else:
-        writer.save(path)
+    with a_file_open_for_each_year(spark):
+        if register:
+            spark.sql(f"DROP TABLE IF EXISTS {catalog_name(spark, name)}")
+            writer.option("path", path).saveAsTable(catalog_name(spark, name))
+        else:
+            writer.save(path)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

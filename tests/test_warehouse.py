@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import duck, rows_of, sql_rows
 from martlake import schemas
-from martlake.operators import etl
-from martlake.plans import delivery_log, fact_merge, folder_queries, warehouse
+from martlake.operators import clv, cohorts, etl, revenue
+from martlake.plans import delivery_log, fact_merge, folder_queries, jobs, warehouse
 from martlake.sources import csv_export, tables
 from martlake.sources.tables import MissingColumnsError
 
@@ -222,6 +222,23 @@ def test_jobs_write_what_they_return(spark, tiny_dir):
     assert loaded["fact_transactions"] == 50_000
 
 
+def test_the_analyses_share_their_sums_per_customer(spark, tiny_dir):
+    location, out = _new_dir(), _new_dir()
+    warehouse.refresh_warehouse(spark, tiny_dir, location, False).collect()
+    wh = warehouse.read_warehouse(spark, location)
+    results = jobs.standard_analyses(wh["fact_transactions"], wh["dim_customers"], wh["dim_products"])
+    per_customer = ["cohort_retention", "repeat_purchase_rate", "order_intervals"]
+    per_customer += ["customer_lifetime_value", "clv_by_segment", "high_value_profile"]
+    for name in per_customer:
+        assert not [f for f in results[name].inputFiles() if "fact_transactions" in f], name
+    assert jobs.run_all_analyses(spark, location, out).count() == 12
+    con = duck(tiny_dir)
+    for module, names in ((revenue, ["monthly_revenue"]), (cohorts, per_customer[:3]), (clv, per_customer[3:])):
+        for name in names:
+            written = spark.read.parquet(os.path.join(out, name))
+            assert rows_of(written) == sql_rows(con, getattr(module, f"{name.upper()}_SQL")), name
+
+
 def test_entry_jobs(spark, tiny_dir):
     assert folder_queries.run_all_analyses(spark, tiny_dir).count() == 12
     assert folder_queries.dashboard_refresh(spark, tiny_dir).count() > 0
