product_recommendations: rank each customer's offers where their purchases are

Symptom: product_recommendations shuffled 989 MB for 0.11 GB of order lines, mostly candidate offers rather than purchases.
Evidence: Every customer's bestsellers, links and purchases were moved by customer and product, then again by customer (352 MB); purchases were made distinct twice and moved again to meet small tables whose size Spark does not know.
Fix: Tasks hold the first 1000 bestsellers and, if they are few, the linked products, so only purchases of these are moved, once, by customer. Customers who own almost all of these products still choose from the whole list. product_affinity skips the second distinct and no longer moves purchases to find frequent products.
Effect: at 1 GB of input CPU 1877 -> 1203 s, shuffle 9.87 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 705 -> 336 MB; at 6 GB of input CPU 9301 -> 5669 s, shuffle 61.01 -> 24.87 GB, spill 4.93 -> 0.00 GB, read 6.47 -> 6.47 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 1177 -> 336 MB; with hot keys, at 1 GB of input CPU 1747 -> 1120 s, shuffle 8.51 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.operators.etl import FACT_TRANSACTIONS_SQL
-from martlake.session import checkpointed
+from martlake.session import checkpointed, sent_if_few
 
 #: Products in a block; a pair of blocks forms at most the square of it.
 BLOCK = 200
@@ -39,13 +39,16 @@ def product_pairs(purchases: DataFrame) -> DataFrame:
     return pairs.where(F.col("first") < F.col("second")).groupBy("first", "second").agg(F.count(F.lit(1)).alias("both_buyers"))
 
 
-def product_affinity(fact: DataFrame, min_support: float = 0.001) -> DataFrame:
-    """Ordered pairs of products that at least ``min_support`` of all customers buy, with confidence and lift."""
-    purchases = checkpointed(fact.select("customer_id", "product_id").distinct())
+def product_affinity(fact: DataFrame, min_support: float = 0.001, distinct: bool = False) -> DataFrame:
+    """Ordered pairs of products that at least ``min_support`` of all customers buy, with confidence and lift.
+
+    ``distinct`` says that ``fact`` is stored and has each product of a customer once.
+    """
+    purchases = fact if distinct else checkpointed(fact.select("customer_id", "product_id").distinct())
     customers = purchases.agg(F.count_distinct("customer_id")).first()[0]
     enough = Decimal(str(min_support)) * customers
     buyers = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= F.lit(enough))
-    frequent = checkpointed(buyers)
+    frequent = sent_if_few(checkpointed(buyers))  # few however many customers there are, as each buys only so much
     pairs = product_pairs(purchases.join(frequent.select(F.col("product_id").alias("_known")), F.col("product_id") == F.col("_known"), "left_semi"))
     pairs = pairs.where(F.col("both_buyers") >= F.lit(enough))
     both_ways = pairs.select(

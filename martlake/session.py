@@ -14,9 +14,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Rows that every task can hold beside its own.
+FEW = 100_000
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -68,6 +72,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def sent_if_few(stored: DataFrame, number: int | None = None) -> DataFrame:
+    """Checkpointed rows, to be joined by sending them to every task if they are few.
+
+    Spark does not know the size of such rows and would move the other side instead.
+    ``number`` replaces their count where a row holds many values.
+    """
+    return F.broadcast(stored) if (stored.count() if number is None else number) <= FEW else stored
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``purpose``."""
     root = checkpoint_root(spark)

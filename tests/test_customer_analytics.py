@@ -2,15 +2,18 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martlake import session
 from martlake.functions.quantiles import values_at_ranks
-from martlake.operators import affinity, churn, clv_forecast, etl, forecast, segments
+from martlake.operators import affinity, churn, clv_forecast, etl, forecast, recommendations, segments
 from martlake.session import checkpointed
 from martlake.sources import tables
 
@@ -42,6 +45,37 @@ def test_pairs_of_a_buyer_of_everything(spark, monkeypatch):
         assert r.lift == pytest.approx(r.both_buyers * len(baskets) / r.buyers / single[r.also_bought])
 
 
+@pytest.mark.parametrize(("front", "few"), [(1000, 100_000), (12, 100_000), (12, 0)])
+def test_offers_to_buyers_of_little_and_of_almost_everything(spark, monkeypatch, front, few):
+    monkeypatch.setattr(recommendations, "FRONT", front)
+    monkeypatch.setattr(session, "FEW", few)
+    rng = random.Random(4)
+    products = [None, *(f"P{i:02}" for i in range(30))]
+    baskets = {f"C{i}": set(rng.choices(products, weights=[9, *range(30, 0, -1)], k=rng.randrange(1, 9))) for i in range(1500)}
+    baskets |= {"most": set(products[3:]), "half": set(products[:16]), "all": set(products), None: {None, *products[5:28]}}
+    bought = [(c, p) for c, basket in baskets.items() for p in basket for _ in range(rng.randrange(1, 3))]
+    fact = spark.createDataFrame(bought, "customer_id string, product_id string")
+    buyers = Counter(p for basket in baskets.values() for p in basket)
+    both = Counter(pair for basket in baskets.values() for pair in combinations(sorted(basket - {None}), 2))
+    links = {}
+    for (a, b), n in both.items():
+        if n * 1000 >= len(baskets) - 1:
+            links[a, b], links[b, a] = Fraction(n, buyers[a]), Fraction(n, buyers[b])
+    expected = set()
+    for customer, basket in baskets.items():
+        offers = []
+        for product in set(products) - basket:
+            reasons = [(-links[p, product], p) for p in basket if (p, product) in links and customer]
+            share, because_of = min(reasons, default=(0, None))
+            offers.append((share, -buyers[product], product or "", product, because_of))
+        expected |= {(customer, i, *offer[3:]) for i, offer in enumerate(sorted(offers, key=lambda x: x[:3])[:4], 1)}
+    found = recommendations.product_recommendations(fact, 4)
+    assert {(r.customer_id, r.rank, r.product_id, r.because_of) for r in found.collect()} == expected
+    if front == 1000:  # once dealt out by customer, candidates don't move again
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(customer_id#\d+, product_id", plan)
+
+
 def test_values_at_ranks(spark):
     rng = random.Random(2)
     columns = {
@@ -135,6 +169,7 @@ def test_planted_groups_are_found_on_any_layout(spark):
 def test_no_orders(spark, retail):
     fact, customers, products = retail
     none = fact.limit(0)
+    assert recommendations.product_recommendations(none).count() == 0
     assert affinity.product_affinity(none).count() == forecast.revenue_forecast(none, products).count() == 0
     assert segments.customer_segments(none).count() == churn.churn_propensity(none, customers).count() == 0
     assert clv_forecast.clv_forecast(none, customers).count() == 0
