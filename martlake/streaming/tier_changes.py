stream_value_tier_changes: move each delivery once to its order

Symptom: stream_value_tier_changes read 8.09 million rows and shuffled 646 MB for a feed of 3.55 million order lines (0.11 GB).
Evidence: A batch was moved by order three times: to store the orders' state, to drop repeated deliveries and to compare versions. Reading the last instant then read and moved the state of all orders to look up a few.
Fix: A batch is dealt out by order before it is cached, and all three steps use that. Orders are stored in order of their id, and a lookup reads only the range of ids it needs and drops other orders before they are moved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1429 -> 1092 s, shuffle 6.68 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 11.26 -> 10.58 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6552 -> 5126 s, shuffle 44.40 -> 19.21 GB, spill 0.90 -> 0.81 GB, read 70.91 -> 73.13 GB, longest task 69 -> 78 s, peak JVM execution memory of a task 1646 -> 1646 MB; with hot keys, at 1 GB of input CPU 1378 -> 1169 s, shuffle 6.51 -> 3.05 GB, spill 0.21 -> 0.11 GB, read 11.21 -> 10.66 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -56,10 +56,19 @@ class TierStore:
         stored = self.spark.read.schema(f"{TABLES[table]}, batch bigint").parquet(os.path.join(self.location, table))
         return stored.where(F.col("batch").between(since, self.done[-1])).select(names(table))
 
-    def latest(self, table: str) -> DataFrame:
-        """One row per key, the latest, from the current block; its first batch stored all of them."""
+    def latest(self, table: str, of: DataFrame | None = None) -> DataFrame:
+        """One row per key, the latest, from the current block; its first batch stored all of them.
+
+        With ``of``, only for its keys. Files hold their rows in order of the key, so those outside
+        its range are mostly not read; the others are left out before they are moved if ``of`` is small.
+        """
         since = self.done[-1] // BATCHES_IN_BLOCK * BATCHES_IN_BLOCK if self.done else 0
-        return latest(self.read(table, since), table)
+        rows = self.read(table, since)
+        if of is not None and self.done:
+            key = names(table)[0]
+            lowest, highest = of.agg(F.min(key), F.max(key)).first()
+            rows = rows.where(F.col(key).between(lowest, highest)).join(of.select(key), key, "left_semi")
+        return latest(rows, table)
 
     def held(self) -> DataFrame:
         return self.read(HELD, self.done[-1] if self.done else 0)
@@ -125,17 +134,20 @@ def add_deliveries(location: str, batch: DataFrame, number: int) -> None:
     spark = batch.sparkSession
     store = TierStore(spark, location, number)
     known = batch.where(F.col("order_id").isNotNull() & F.col("ingested_at").isNotNull())
-    rows = known.withColumn("counts", accepted()).select(names(HELD)).unionByName(store.held()).persist()
+    rows = known.withColumn("counts", accepted()).select(names(HELD)).unionByName(store.held())
+    rows = rows.repartition("order_id").persist()  # the steps below follow orders, so none has to move them again
     last = rows.agg(F.max("ingested_at")).first()[0]
     finished = rows.where(F.col("ingested_at") < F.lit(last).cast("timestamp_ntz"))
-    orders, totals = store.latest("orders"), store.latest("totals")
-    courses = customer_courses(finished, orders, totals).persist()
+    totals = store.latest("totals")
+    courses = customer_courses(finished, store.latest("orders", finished), totals).persist()
     new = {"orders": finished, "totals": courses.select(names("totals"))}
     if not store.done or store.done[-1] // BATCHES_IN_BLOCK != number // BATCHES_IN_BLOCK:
-        new = {"orders": finished.unionByName(orders), "totals": new["totals"].unionByName(totals)}
+        new = {"orders": finished.unionByName(store.latest("orders")), "totals": new["totals"].unionByName(totals)}
     new = {table: latest(added, table) for table, added in new.items()}
     new |= {"changes": tier_moves(courses), HELD: rows.where(F.col("ingested_at") == F.lit(last).cast("timestamp_ntz"))}
     for table, added in new.items():
+        if table == "orders":
+            added = added.sortWithinPartitions("order_id")  # so that a few orders can be read without the rest
         added.write.mode("overwrite").parquet(os.path.join(location, table, f"batch={number}"))
     courses.unpersist()
     rows.unpersist()
@@ -162,7 +174,8 @@ def read_tier_changes(spark: SparkSession, location: str, include_open: bool = F
     changes = store.read("changes")
     if not include_open:
         return changes
-    return changes.unionByName(tier_moves(customer_courses(store.held(), store.latest("orders"), store.latest("totals"))))
+    held = store.held()
+    return changes.unionByName(tier_moves(customer_courses(held, store.latest("orders", held), store.latest("totals"))))
 
 
 TIER_CHANGES_SQL = f"""

@@ -1,6 +1,7 @@
 """Streaming jobs: any micro-batch split, stop and restart, each file once."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -121,6 +122,27 @@ def test_a_correction_moves_an_order_to_another_customer(spark):
     ]
 
 
+def test_deliveries_are_moved_once_to_follow_their_orders(spark, tiny_dir, monkeypatch):
+    tx, location, plans, courses = tables.read_transactions(spark, tiny_dir), _new_dir(), [], tier_changes.customer_courses
+
+    def noted(*args):
+        found = courses(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(tier_changes, "customer_courses", noted)
+    cut = F.lit("2022-07-01").cast("timestamp_ntz")
+    nothing = tx.withColumn("order_id", F.lit(None).cast("string"))
+    for number, batch in enumerate([nothing, tx.where(F.col("ingested_at") < cut), tx.where(F.col("ingested_at") >= cut)]):
+        tier_changes.add_deliveries(location, batch, number)
+        if not number:
+            assert tier_changes.read_tier_changes(spark, location, include_open=True).count() == 0
+    batches = [plan for plan in plans if "InMemoryTableScan" in plan]
+    assert len(batches) == 2 and not re.search(r"hashpartitioning\(order_id#\d+, ingested_at", "".join(batches))
+    expected = sql_rows(duck(tiny_dir), tier_changes.TIER_CHANGES_SQL)
+    assert rows_of(tier_changes.read_tier_changes(spark, location, include_open=True)) == expected
+
+
 def test_a_stop_between_storing_and_publishing_is_made_good(spark, tiny_dir):
     tx = tables.read_transactions(spark, tiny_dir)
     location = _new_dir()
