@@ -15,6 +15,8 @@ from martlake.sources import csv_lines
 log = logging.getLogger(__name__)
 
 LANDED_FACT_COLUMNS = [c for c in etl.FACT_COLUMNS if c != "ingested_at"]
+#: Delivery times before any real one, for landed orders and for the feed's deliveries without a time.
+LANDED, UNDATED = "-9999-01-01 00:00:00", "-9999-01-02 00:00:00"
 
 
 def last_lines(accepted: DataFrame) -> DataFrame:
@@ -32,14 +34,18 @@ def landed_fact(accepted: DataFrame, transactions: DataFrame) -> DataFrame:
 
     An order that the feed has ever delivered is the feed's alone, even where its latest delivery is
     incomplete. A landed order counts by its last line, so loading the same files again changes nothing.
+
+    Landed orders therefore join the feed as its oldest deliveries: the latest one of each order is then
+    the feed's wherever it has any, and the feed is read only once.
     """
-    landed = last_lines(accepted).join(transactions.select("order_id"), "order_id", "left_anti")
-    now = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")  # landed lines have no delivery time to be incomplete
-    return (
-        etl.build_fact_transactions(transactions)
-        .unionByName(etl.fact_rows(landed.withColumn("ingested_at", now)))
-        .select(LANDED_FACT_COLUMNS)
-    )
+    landed = last_lines(accepted).withColumn("ingested_at", F.lit(LANDED).cast("timestamp_ntz"))
+    arrival = F.col("ingested_at")
+    feed = transactions.withColumns({
+        "ingested_at": F.coalesce(arrival, F.lit(UNDATED).cast("timestamp_ntz")),
+        "order_date": F.when(arrival.isNotNull(), F.col("order_date")),  # without a time a delivery is incomplete
+    })
+    deliveries = feed.select(etl.RAW_TX_COLUMNS).unionByName(landed.select(etl.RAW_TX_COLUMNS))
+    return etl.build_fact_transactions(deliveries).select(LANDED_FACT_COLUMNS)
 
 
 def load_landed_orders(spark: SparkSession, lines: DataFrame, transactions: DataFrame, location: str) -> DataFrame:
@@ -51,6 +57,9 @@ def load_landed_orders(spark: SparkSession, lines: DataFrame, transactions: Data
     warehouse.write_table(landed_fact(accepted, transactions), location, warehouse.FACT, register=False)
     schema = schemas.FACT_TRANSACTIONS
     written = spark.read.schema(schema).parquet(warehouse.table_path(location, warehouse.FACT)).select(LANDED_FACT_COLUMNS)
-    loaded = written.join(accepted.select("order_id"), "order_id", "left_semi").count()
+    # The fact's files hold their rows in order of the id, so orders outside the landed range are mostly not read.
+    first, last = accepted.agg(F.min("order_id"), F.max("order_id")).first()
+    in_range = written.where(F.col("order_id").between(first, last))
+    loaded = in_range.join(accepted.select("order_id"), "order_id", "left_semi").count()
     log.info("%d landed lines read, %d landed orders loaded", lines.count(), loaded)
     return written

@@ -4,6 +4,8 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from martlake import schemas
 from martlake.operators import etl, key_checks
 from martlake.plans import landed_orders, warehouse
@@ -45,6 +47,26 @@ def test_last_accepted_line_wins_and_the_feed_comes_first(spark, tmp_path):
         assert {(r.line_no, r.reason) for r in rejected} == {(3, "invalid order_date")}
 
 
+def test_the_feed_is_read_once_and_keeps_its_orders_without_a_delivery_time(spark, tmp_path, caplog):
+    day = dt.date(2022, 3, 1)
+    feed = _feed(spark, [_line("ORD1", day), _line("ORD2", day), _line("ORD3", day), _line(None, day)])
+    undated = F.when(~F.col("order_id").isin("ORD2", "ORD3"), F.col("ingested_at"))
+    feed.withColumn("ingested_at", undated).union(feed.where("order_id = 'ORD3'")).write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    lines = [("a.csv", i, line) for i, line in enumerate([HEADER, *(landed(order, 9) for order in ("ORD1", "ORD2", "ORD3", "WEB1", "NA"))])]
+    table = spark.createDataFrame(lines, schemas.CSV_LINES)
+    with caplog.at_level("INFO", landed_orders.log.name):
+        fact = landed_orders.load_landed_orders(spark, table, feed, str(tmp_path / "fact"))
+    # ORD2 was never delivered with a time, so it is incomplete, but still the feed's.
+    assert {r.order_id: r.quantity for r in fact.collect()} == {"ORD1": 1, "ORD3": 1, "WEB1": 9}
+    assert "6 landed lines read, 3 landed orders loaded" in caplog.text
+    accepted = csv_lines.parse_transaction_lines(table).accepted
+    plan = landed_orders.landed_fact(accepted, feed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    nothing = landed_orders.load_landed_orders(spark, table.limit(0), feed, str(tmp_path / "none"))
+    assert {r.order_id for r in nothing.collect()} == {"ORD1", "ORD3"}
+
+
 def test_landed_orders_of_the_tables(spark, tiny_dir):
     lines, feed = tables.read_csv_lines(spark, tiny_dir), tables.read_transactions(spark, tiny_dir)
     location = tempfile.mkdtemp(prefix="martlake-landed-")
